@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-WORK_DIR_CONF = "newsflow.work.dir"
+WORK_DIR_CONF = "spark.newsflow.work.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "newsflow",
@@ -51,7 +51,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Folder for job outputs: ``newsflow.work.dir``, else under the checkpoint folder."""
+    """Folder for job outputs: ``spark.newsflow.work.dir``, else under the checkpoint folder."""
     configured = spark.conf.get(WORK_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")

@@ -18,7 +18,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="newsflow-tests-")
     session = build_session("local[4]", "newsflow-tests", shuffle_partitions=8,
                             extra={"spark.checkpoint.dir": f"{scratch}/checkpoints",
-                                   "newsflow.work.dir": f"{scratch}/work",
+                                   "spark.newsflow.work.dir": f"{scratch}/work",
                                    "spark.driver.memory": "4g"})
     yield session
 
