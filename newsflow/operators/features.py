@@ -78,7 +78,7 @@ def weigh(counts: DataFrame, vocab: Vocabulary, sublinear: bool = False) -> Data
 
 def tfidf(doc_terms: DataFrame, min_df: int = 1, sublinear: bool = False) -> tuple[DataFrame, Vocabulary]:
     """Weights of every document, with the vocabulary fitted on the same documents."""
-    counts = term_counts(doc_terms)
+    counts = term_counts(doc_terms).checkpoint(eager=True)
     vocab = fit_vocabulary(counts, doc_terms.count(), min_df)
     return weigh(counts, vocab, sublinear), vocab
 
