@@ -24,35 +24,24 @@ COMPACT_FORMAT = "yyyyMMddHHmmss"
 SCORED_AT_FORMAT = "MM/dd/yyyy, HH:mm:ss"
 
 
-def _month_number(name: Column) -> Column:
-    expr = None
-    for i, month in enumerate(MONTHS, start=1):
-        expr = F.when(name == month, F.lit(i)) if expr is None else expr.when(name == month, F.lit(i))
-    return expr
-
-
 def feed_time_fields(raw: Column) -> Column:
     """Struct of year, month, day, hour, minute, second written in a feed date, or NULL.
 
     Leading and trailing white space is ignored; impossible dates and times give NULL.
+    Each accepted form is rewritten once into ``year month day hour minute second``
+    and split, so the date costs two pattern tests and one rewrite per row.
     """
     s = F.regexp_replace(raw, r"^\s+|\s+$", "")
     rfc = s.rlike(RFC822_PATTERN)
     iso = s.rlike(ISO8601_PATTERN)
-
-    def grp(i_rfc: int, i_iso: int) -> Column:
-        return F.when(rfc, F.regexp_extract(s, RFC822_PATTERN, i_rfc)).when(
-            iso, F.regexp_extract(s, ISO8601_PATTERN, i_iso))
-
-    year = grp(3, 1).cast("int")
-    month = F.when(rfc, _month_number(F.regexp_extract(s, RFC822_PATTERN, 2))).when(
-        iso, F.regexp_extract(s, ISO8601_PATTERN, 2).cast("int"))
-    day = grp(1, 3).cast("int")
-    hour = grp(4, 4).cast("int")
-    minute = grp(5, 5).cast("int")
-    second = grp(6, 6).cast("int")
+    spaced = (F.when(rfc, F.regexp_replace(s, RFC822_PATTERN, "$3 $2 $1 $4 $5 $6"))
+              .when(iso, F.regexp_replace(s, ISO8601_PATTERN, "$1 $2 $3 $4 $5 $6")))
+    parts = F.split(spaced, " ")
+    months = F.create_map(*[x for i, m in enumerate(MONTHS, start=1) for x in (F.lit(m), F.lit(i))])
+    month = F.when(rfc, F.element_at(months, parts[1])).otherwise(parts[1].cast("int"))
+    year, day, hour, minute, second = (parts[i].cast("int") for i in (0, 2, 3, 4, 5))
     padded = F.format_string("%04d%02d%02d%02d%02d%02d", year, month, day, hour, minute, second)
-    valid = (rfc | iso) & F.try_to_timestamp(padded, F.lit(COMPACT_FORMAT)).isNotNull()
+    valid = spaced.isNotNull() & F.try_to_timestamp(padded, F.lit(COMPACT_FORMAT)).isNotNull()
     return F.when(valid, F.struct(
         year.alias("year"), month.alias("month"), day.alias("day"),
         hour.alias("hour"), minute.alias("minute"), second.alias("second")))
