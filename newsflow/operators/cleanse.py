@@ -37,6 +37,27 @@ def scrub_articles(df: DataFrame, placeholders: Sequence[str] = PLACEHOLDERS) ->
     return with_text.where(~F.col("text").isin(*placeholders))
 
 
+def prepare_articles(feed_articles: DataFrame, archive_articles: DataFrame | None,
+                     category_map: DataFrame) -> DataFrame:
+    """Candidate versions: blanks to NULL, union by name, canonical category, dated rows only."""
+    feed = blanks_to_null(feed_articles.select(*ARTICLE_COLUMNS))
+    merged = feed
+    if archive_articles is not None:
+        merged = merged.unionByName(blanks_to_null(archive_articles.select(*ARTICLE_COLUMNS)))
+    remapped = remap_category(merged, category_map)
+    return remapped.where(F.col("published_time").isNotNull())
+
+
+def latest_versions(candidates: DataFrame) -> DataFrame:
+    """The winning version of each id among candidate versions (see :func:`dedup_latest`)."""
+    return dedup_latest(candidates, key="id")
+
+
+def cleansed_from_latest(latest: DataFrame, placeholders: Sequence[str] = PLACEHOLDERS) -> DataFrame:
+    """The cleansed table from the winning versions: scrubbed, filled, with ``text``."""
+    return scrub_articles(latest.select(*ARTICLE_COLUMNS), placeholders).select(*CLEANSED_COLUMNS)
+
+
 def cleanse_articles(feed_articles: DataFrame, archive_articles: DataFrame, category_map: DataFrame,
                      placeholders: Sequence[str] = PLACEHOLDERS) -> DataFrame:
     """One cleansed row per article id from feed and (conformed) archive articles.
@@ -47,12 +68,8 @@ def cleanse_articles(feed_articles: DataFrame, archive_articles: DataFrame, cate
     undated rows before the dedup gives the same result as after it, because a NULL time
     ranks below every time, and it shrinks the one shuffle of the job.
     """
-    feed = blanks_to_null(feed_articles.select(*ARTICLE_COLUMNS))
-    archive = blanks_to_null(archive_articles.select(*ARTICLE_COLUMNS))
-    merged = remap_category(feed.unionByName(archive), category_map)
-    dated = merged.where(F.col("published_time").isNotNull())
-    latest = dedup_latest(dated, key="id")
-    return scrub_articles(latest, placeholders).select(*CLEANSED_COLUMNS)
+    candidates = prepare_articles(feed_articles, archive_articles, category_map)
+    return cleansed_from_latest(latest_versions(candidates), placeholders)
 
 
 def category_counts(cleansed: DataFrame) -> DataFrame:
