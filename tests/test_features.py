@@ -76,3 +76,36 @@ def test_vectors_keep_empty_documents(spark):
     vecs = {r.id: r.features for r in fx.to_vectors(docs.select("id"), w, vocab.size).collect()}
     assert vecs["b"].numNonzeros() == 0 and vecs["b"].size == 2
     assert math.isclose(float(vecs["a"].norm(2)), 1.0)
+
+
+def test_naive_bayes_matches_closed_form(spark, sf01):
+    """Predictions equal the argmax of the smoothed multinomial rule, computed in Python."""
+    from newsflow.plans import models as model_jobs
+
+    weights = {}
+    for r in jobs.tfidf_ngrams(spark, sf01).collect():
+        weights.setdefault(r.id, {})[r.term] = r.weight
+    split = {r.id: (r.category, r.split) for r in jobs.stratified_split(spark, sf01).collect()}
+    vocab = {t for w in weights.values() for t in w}
+    train = [(i, c) for i, (c, s) in split.items() if s == "train"]
+    classes = sorted({c for _, c in train})
+    n, k, v = len(train), len(classes), len(vocab)
+    n_c = Counter(c for _, c in train)
+    w_ct = {c: Counter() for c in classes}
+    for i, c in train:
+        w_ct[c].update(weights.get(i, {}))
+    w_c = {c: sum(w_ct[c].values()) for c in classes}
+    want = {}
+    for i, (c, s) in split.items():
+        if s != "test":
+            continue
+        doc = weights.get(i, {})
+        scores = [(math.log((n_c[cl] + 1) / (n + k)) +
+                   sum(x * math.log((w_ct[cl][t] + 1) / (w_c[cl] + v)) for t, x in doc.items()), cl)
+                  for cl in classes]
+        best = max(s for s, _ in scores)
+        want[i] = min(cl for s, cl in scores if s >= best - 1e-9)
+    got = {r.id: r.predicted for r in model_jobs.train_naive_bayes(spark, sf01).collect()}
+    assert got.keys() == want.keys()
+    mismatched = [i for i in got if got[i] != want[i]]
+    assert not mismatched, mismatched[:5]
