@@ -75,3 +75,8 @@ def cleanse_articles(feed_articles: DataFrame, archive_articles: DataFrame, cate
 def category_counts(cleansed: DataFrame) -> DataFrame:
     """Rows per category of the cleansed table."""
     return cleansed.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
+
+
+def class_balance(cleansed: DataFrame) -> DataFrame:
+    """Non-NULL texts per category."""
+    return cleansed.groupBy("category").agg(F.count("text").alias("n"))

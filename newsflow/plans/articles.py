@@ -12,7 +12,7 @@ from newsflow.operators import monitoring
 from newsflow.operators.dedup import dedup_latest
 from newsflow.operators.taxonomy import category_remap_table
 from newsflow.session import fresh_dir
-from newsflow.sources.csv import table_csv_scan, write_csv_snapshot
+from newsflow.sources.csv import archive_csv_scan, table_csv_scan, write_csv_snapshot
 
 
 def archive_articles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,6 +48,18 @@ def import_archive(spark: SparkSession, base_dir: str, output_dir: str | None =
     return table_csv_scan(spark, path, archive_ops.ARTICLE_COLUMNS)
 
 
+def import_archive_csv(spark: SparkSession, archive_csv, output_dir: str) -> DataFrame:
+    """Read the archive CSV export by header names, conform it, write one CSV snapshot."""
+    conformed = archive_ops.import_archive(archive_csv_scan(spark, archive_csv))
+    path = write_csv_snapshot(conformed, f"{output_dir}/archive_articles")
+    return table_csv_scan(spark, path, archive_ops.ARTICLE_COLUMNS)
+
+
+def class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Articles with text per category: the class sizes a classifier is trained on."""
+    return cleanse_ops.class_balance(cleansed_articles(spark, base_dir))
+
+
 def category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleanse_ops.category_counts(cleansed_articles(spark, base_dir))
 
@@ -173,6 +185,10 @@ FIRST_ROWS_SQL = CLEANSED_ARTICLES_SQL + """
 SELECT id, category, text FROM cleansed WHERE text <> '--' AND text IS NOT NULL ORDER BY id LIMIT 10000
 """
 
+CLASS_BALANCE_SQL = CLEANSED_ARTICLES_SQL + """
+SELECT category, count(text) AS n FROM cleansed WHERE text <> '--' GROUP BY category
+"""
+
 IMPORT_ARCHIVE_SQL = CLEANSED_ARTICLES_SQL + """
 SELECT id, title, published_time, summary, source, category FROM arch
 """

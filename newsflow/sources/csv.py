@@ -70,3 +70,27 @@ def write_csv_snapshot(df: DataFrame, path: str, single_file: bool = True) -> st
      .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
      .csv(path))
     return path
+
+
+def tolerant_csv_scan(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read every CSV file of a folder against ``columns``, skipping over-long rows.
+
+    A row with more fields than the header is dropped; a row with fewer keeps its
+    fields and gets NULL for the missing ones.  Spark's ``PERMISSIVE`` mode pads
+    short rows but would also flag them, so the over-long ones are told apart by
+    counting the separators outside quotes in the corrupt-record text.  The result is
+    checkpointed with all its columns, because a later projection of fewer columns
+    would let the parser accept the bad rows again.
+    """
+    from pyspark.sql import types as T
+    corrupt = "_corrupt_record"
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns]
+                          + [T.StructField(corrupt, T.StringType(), True)])
+    df = (spark.read.schema(schema).options(**TABLE_CSV_OPTIONS).option("multiLine", "true")
+          .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt)
+          .option("emptyValue", _EMPTY_SENTINEL).csv(path))
+    outside_quotes = F.regexp_replace(F.col(corrupt), r'"(?:[^"]|"")*"', "")
+    fields = F.size(F.split(outside_quotes, ",", -1))
+    too_long = F.col(corrupt).isNotNull() & (fields > F.lit(len(columns)))
+    kept = df.where(~too_long).select(*columns).checkpoint(eager=True)
+    return _restore_empty(kept)
