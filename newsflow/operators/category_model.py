@@ -25,12 +25,6 @@ class TrainingResult:
     classes: int
 
 
-def _decode(predictions: DataFrame, labels: DataFrame, output: str = "predicted") -> DataFrame:
-    lk = broadcast_if_small(labels.select(F.col("label").cast("double").alias("prediction"),
-                                          F.col("category").alias(output)))
-    return predictions.join(lk, "prediction", "left")
-
-
 def fit_category_model(articles: DataFrame, cleaner: TextCleaner, vectorizer_stop_words, seed: int = 0,
                        test_share: float = TEST_SHARE) -> TrainingResult:
     """Train on a stratified share of ``articles`` (``id, category, text``); score the rest.
@@ -55,7 +49,7 @@ def fit_category_model(articles: DataFrame, cleaner: TextCleaner, vectorizer_sto
     classifier = models.linear_svm(n_train).fit(train)
     model = CategoryModel(classifier, vocab.table.select("term", "idf", "index"), labels, cleaner,
                           tuple(vectorizer_stop_words), vocab.size)
-    test_pred = _decode(classifier.transform(test), labels).select("id", "category", "predicted")
+    test_pred = models.label_decode(classifier.transform(test), labels).select("id", "category", "predicted")
     n_test = test.count()
     return TrainingResult(model, test_pred, n_train, n_test, labels.count())
 
@@ -73,5 +67,5 @@ def score_texts(model: CategoryModel, docs: DataFrame, text: Column | str = "tex
     vocab = fx.Vocabulary(model.vocabulary, model.size, 0)
     weights = fx.weigh(counts, vocab, model.sublinear)
     vectors = fx.to_vectors(staged.select("id"), weights, model.size)
-    scored = _decode(model.classifier.transform(vectors), model.labels, "category")
+    scored = models.label_decode(model.classifier.transform(vectors), model.labels, "category")
     return scored.select(F.col("id").alias(id_col), "category")

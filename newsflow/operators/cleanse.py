@@ -26,15 +26,46 @@ def blanks_to_null(df: DataFrame, columns: Sequence[str] = ARTICLE_COLUMNS) -> D
     return df.select(*[blank_to_null(F.col(c)).alias(c) if c in columns else F.col(c) for c in df.columns])
 
 
+def drop_undated(df: DataFrame, column: str = "published_time") -> DataFrame:
+    """Rows whose date is present (blank dates are NULL by then)."""
+    return df.where(F.col(column).isNotNull())
+
+
+def drop_unlabelled(df: DataFrame, column: str = "category") -> DataFrame:
+    """Rows that carry a category."""
+    return df.where(F.col(column).isNotNull())
+
+
+def drop_placeholder(df: DataFrame, placeholders: Sequence[str] = PLACEHOLDERS) -> DataFrame:
+    """Rows whose ``text`` is not one of the empty-article placeholders."""
+    return df.where(~F.col("text").isin(*placeholders))
+
+
+def fill_defaults(df: DataFrame, text_fill: str = TEXT_FILL, category_fill: str | None = CATEGORY_FILL) -> DataFrame:
+    """NULL title and summary become ``text_fill``; NULL category becomes ``category_fill``."""
+    cols = []
+    for c in df.columns:
+        if c in ("title", "summary"):
+            cols.append(F.coalesce(F.col(c), F.lit(text_fill)).alias(c))
+        elif c == "category" and category_fill is not None:
+            cols.append(F.coalesce(F.col(c), F.lit(category_fill)).alias(c))
+        else:
+            cols.append(F.col(c))
+    return df.select(*cols)
+
+
+def labelled_text(cleansed: DataFrame) -> DataFrame:
+    """``(id, category, text)`` of the rows that have text."""
+    return cleansed.where(F.col("text").isNotNull()).select("id", "category", "text")
+
+
 def scrub_articles(df: DataFrame, placeholders: Sequence[str] = PLACEHOLDERS) -> DataFrame:
     """Scrub title and summary, fill defaults, build ``text`` and drop empty articles."""
-    title = F.coalesce(strip_quotes(F.col("title")), F.lit(TEXT_FILL))
-    summary = F.coalesce(cut_at_image(strip_quotes(F.col("summary"))), F.lit(TEXT_FILL))
-    scrubbed = df.select(
-        "id", "published_time", title.alias("title"), summary.alias("summary"), "source",
-        F.coalesce(F.col("category"), F.lit(CATEGORY_FILL)).alias("category"))
-    with_text = scrubbed.withColumn("text", build_text(F.col("title"), F.col("summary")))
-    return with_text.where(~F.col("text").isin(*placeholders))
+    scrubbed = df.select("id", "published_time", strip_quotes(F.col("title")).alias("title"),
+                         cut_at_image(strip_quotes(F.col("summary"))).alias("summary"), "source", "category")
+    filled = fill_defaults(scrubbed)
+    with_text = filled.withColumn("text", build_text(F.col("title"), F.col("summary")))
+    return drop_placeholder(with_text, placeholders)
 
 
 def prepare_articles(feed_articles: DataFrame, archive_articles: DataFrame | None,
@@ -44,8 +75,7 @@ def prepare_articles(feed_articles: DataFrame, archive_articles: DataFrame | Non
     merged = feed
     if archive_articles is not None:
         merged = merged.unionByName(blanks_to_null(archive_articles.select(*ARTICLE_COLUMNS)))
-    remapped = remap_category(merged, category_map)
-    return remapped.where(F.col("published_time").isNotNull())
+    return drop_undated(remap_category(merged, category_map))
 
 
 def latest_versions(candidates: DataFrame) -> DataFrame:

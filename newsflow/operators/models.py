@@ -70,3 +70,11 @@ def accuracy(predictions: DataFrame) -> float:
 def max_probability(predictions: DataFrame) -> DataFrame:
     """Add ``max_probability``: the probability of the predicted class."""
     return predictions.withColumn("max_probability", F.array_max(vector_to_array(F.col("probability"))))
+
+
+def label_decode(predictions: DataFrame, labels: DataFrame, output: str = "predicted") -> DataFrame:
+    """Turn the numeric ``prediction`` back into its category name via the label dictionary."""
+    from newsflow.operators.lookup import broadcast_if_small
+    lk = broadcast_if_small(labels.select(F.col("label").cast("double").alias("prediction"),
+                                          F.col("category").alias(output)))
+    return predictions.join(lk, "prediction", "left")

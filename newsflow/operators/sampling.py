@@ -83,3 +83,8 @@ def stratified_kfold(df: DataFrame, k: int = 5, label: str = "category", key: st
     fold = F.when(F.col("_rank") < big, F.floor(F.col("_rank") / (q + F.lit(1)))).otherwise(
         m + F.floor((F.col("_rank") - big) / q))
     return ranked.withColumn("fold_idx", fold.cast("int")).drop("_rank", "_n")
+
+
+def head_sample(df: DataFrame, n: int, order: str = "id") -> DataFrame:
+    """The first ``n`` rows in ``order`` (NULL last): a fixed, reproducible sample."""
+    return df.orderBy(F.col(order).asc_nulls_last()).limit(n)

@@ -105,8 +105,8 @@ def repeat_poll_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def first_rows(spark: SparkSession, base_dir: str, n: int = 10_000) -> DataFrame:
     """The first ``n`` labelled articles in id order (a top-n report, so the limit is the feature)."""
-    labelled = cleansed_articles(spark, base_dir).where(F.col("text").isNotNull())
-    return labelled.select("id", "category", "text").orderBy(F.col("id").asc_nulls_last()).limit(n)
+    from newsflow.operators.sampling import head_sample
+    return head_sample(cleanse_ops.labelled_text(cleansed_articles(spark, base_dir)), n)
 
 
 # DuckDB statements that state what the jobs above return, over the input tables

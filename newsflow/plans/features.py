@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newsflow.catalog import read_table
 from newsflow.operators import features as fx
+from newsflow.operators.cleanse import labelled_text
 from newsflow.operators import sampling
 from newsflow.operators.text import VECTORIZER_LIST, stop_list
 from newsflow.plans.articles import CLEANSED_ARTICLES_SQL, cleansed_articles
@@ -23,7 +24,7 @@ def vectorizer_stop_words(spark: SparkSession, base_dir: str) -> list[str]:
 
 def labelled_articles(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(id, category, text)`` of cleansed articles with text, one row per id."""
-    return cleansed_articles(spark, base_dir).where(F.col("text").isNotNull()).select("id", "category", "text")
+    return labelled_text(cleansed_articles(spark, base_dir))
 
 
 def clean_documents(spark: SparkSession, base_dir: str) -> DataFrame:
