@@ -27,17 +27,26 @@ def cleansed_articles(spark: SparkSession, base_dir: str) -> DataFrame:
                                         read_table(spark, base_dir, "category_map"))
 
 
-def cleanse_articles(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cleanse all history and write it as one CSV snapshot plus its category counts.
+def write_cleansed(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> tuple[DataFrame, str]:
+    """Cleanse all history once (checkpointed), write its CSV snapshot and category counts.
 
-    Returns the snapshot as read back, so the result is what downstream jobs load.
+    Returns the checkpointed table, which keeps its partitions for the jobs that follow,
+    and the snapshot folder.
     """
     output_dir = output_dir or fresh_dir(spark, "cleansed")
-    cleansed = cleansed_articles(spark, base_dir)
+    cleansed = cleansed_articles(spark, base_dir).checkpoint(eager=True)
     table_dir = write_csv_snapshot(cleansed, f"{output_dir}/articles")
-    written = table_csv_scan(spark, table_dir, cleanse_ops.CLEANSED_COLUMNS)
-    write_csv_snapshot(cleanse_ops.category_counts(written), f"{output_dir}/category_counts")
-    return written
+    write_csv_snapshot(cleanse_ops.category_counts(cleansed), f"{output_dir}/category_counts")
+    return cleansed, table_dir
+
+
+def cleanse_articles(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Cleanse all history and write it as one CSV snapshot plus its category counts.
+
+    Returns the snapshot as read back, so the result is what downstream readers load.
+    """
+    _, table_dir = write_cleansed(spark, base_dir, output_dir)
+    return table_csv_scan(spark, table_dir, cleanse_ops.CLEANSED_COLUMNS)
 
 
 def import_archive(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
