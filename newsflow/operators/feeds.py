@@ -46,6 +46,34 @@ def well_formed(body: Column) -> Column:
     return body.isNotNull() & root_element(body).isNotNull() & parsed.isNotNull() & parsed["_corrupt_record"].isNull()
 
 
+def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
+    """Add the parse of each body: ``_root``, ``_entries`` (NULL unless a well-formed feed), ``_well_formed``.
+
+    Each body is parsed once, with the schema its root element calls for: RSS, Atom, or
+    (for any other root) a schema-free check of well-formedness.
+    """
+    rooted = docs.withColumn("_root", root_element(F.col(body)))
+    clean = _strip_bom(F.col(body))
+    root = F.col("_root")
+    parsed = rooted.select(
+        "*",
+        F.when(root == "rss", F.from_xml(clean, RSS_SCHEMA, XML_OPTIONS)).alias("_rss"),
+        F.when(root == "feed", F.from_xml(clean, ATOM_SCHEMA, XML_OPTIONS)).alias("_atom"),
+        F.when(root.isNotNull() & ~root.isin("rss", "feed"),
+               F.from_xml(clean, WELL_FORMED_SCHEMA, XML_OPTIONS)).alias("_other"))
+    rss, atom, other = F.col("_rss"), F.col("_atom"), F.col("_other")
+    rss_ok = rss.isNotNull() & rss["_corrupt_record"].isNull()
+    atom_ok = atom.isNotNull() & atom["_corrupt_record"].isNull()
+    other_ok = other.isNotNull() & other["_corrupt_record"].isNull()
+    rss_items = F.transform(F.coalesce(rss["channel"]["item"], F.array()), lambda e: F.struct(
+        e["title"].alias("title"), e["description"].alias("summary"), e["pubDate"].alias("published")))
+    atom_items = F.transform(F.coalesce(atom["entry"], F.array()), lambda e: F.struct(
+        e["title"].alias("title"), e["summary"].alias("summary"), e["published"].alias("published")))
+    entries = F.when(rss_ok, rss_items).when(atom_ok, atom_items)
+    ok = F.coalesce(rss_ok | atom_ok | other_ok, F.lit(False))
+    return parsed.select(*docs.columns, "_root", entries.alias("_entries"), ok.alias("_well_formed"))
+
+
 def parse_entries(body: Column) -> Column:
     """Array of ``(title, summary, published)`` entries of an RSS or Atom body, else NULL."""
     root = root_element(body)
@@ -62,7 +90,12 @@ def parse_entries(body: Column) -> Column:
 
 def feed_parse(feed_docs: DataFrame, registry: DataFrame) -> DataFrame:
     """One article row per entry of every well-formed RSS or Atom fetch, repeat polls kept."""
-    docs = feed_docs.select("fetch_id", "feed_id", "url", "fetched_at", parse_entries(F.col("body")).alias("_e"))
+    docs = parse_documents(feed_docs.select("fetch_id", "feed_id", "url", "fetched_at", "body")).select(
+        "fetch_id", "feed_id", "url", "fetched_at", F.col("_entries").alias("_e"))
+    return _entry_rows(docs, registry)
+
+
+def _entry_rows(docs: DataFrame, registry: DataFrame) -> DataFrame:
     entries = docs.where(F.col("_e").isNotNull()).select(
         "fetch_id", "feed_id", "url", "fetched_at", F.posexplode("_e").alias("entry_pos", "_entry"))
     labels = broadcast_if_small(registry.select("feed_id", F.col("category").alias("_category")))
@@ -93,21 +126,25 @@ def feed_times(entries: DataFrame) -> DataFrame:
                          F.when(fields.isNotNull(), unpadded_time(fields)).alias("unpadded"), "n")
 
 
-def failure_reason(status: Column, body: Column) -> Column:
-    """Why a fetch yields no articles, or NULL when it is a feed or not modified."""
-    root = root_element(body)
+def _reason(status: Column, body: Column, root: Column, ok: Column) -> Column:
     blank = body.isNull() | (F.regexp_replace(body, r"^[\s\x{FEFF}]+", "") == "")
     return (F.when(status.isNull() | (status >= 400), F.lit(HTTP_ERROR))
             .when(status != 200, F.lit(None))
             .when(blank, F.lit(NO_BODY))
-            .when(~well_formed(body), F.lit(NOT_XML))
+            .when(~ok, F.lit(NOT_XML))
             .when(~root.isin("rss", "feed"), F.lit(NOT_FEED)))
 
 
+def failure_reason(status: Column, body: Column) -> Column:
+    """Why a fetch yields no articles, or NULL when it is a feed or not modified."""
+    return _reason(status, body, root_element(body), well_formed(body))
+
+
 def broken_feed_docs(feed_docs: DataFrame) -> DataFrame:
     """Fetches that yield no articles, with the reason."""
-    reason = failure_reason(F.col("http_status"), F.col("body"))
-    return (feed_docs.select("fetch_id", "feed_id", "url", "fetched_at", "http_status", reason.alias("reason"))
+    parsed = parse_documents(feed_docs.select("fetch_id", "feed_id", "url", "fetched_at", "http_status", "body"))
+    reason = _reason(F.col("http_status"), F.col("body"), F.col("_root"), F.col("_well_formed"))
+    return (parsed.select("fetch_id", "feed_id", "url", "fetched_at", "http_status", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
@@ -125,18 +162,17 @@ def distinct_feed_articles(entries: DataFrame) -> DataFrame:
 
 def feed_health(registry: DataFrame, feed_docs: DataFrame) -> DataFrame:
     """Per registered feed: fetches, usable fetches, failures, entries and the last times."""
-    parsed = feed_docs.select("fetch_id", "feed_id", "fetched_at", "http_status", "body",
-                              parse_entries(F.col("body")).alias("_e"))
-    per_fetch = parsed.select(
-        "feed_id", "fetched_at", F.col("_e").isNotNull().alias("_ok"),
-        failure_reason(F.col("http_status"), F.col("body")).isNotNull().alias("_failed"),
-        F.coalesce(F.size("_e"), F.lit(0)).alias("_entries"))
+    parsed = parse_documents(feed_docs.select("fetch_id", "feed_id", "url", "fetched_at", "http_status", "body"))
+    reason = _reason(F.col("http_status"), F.col("body"), F.col("_root"), F.col("_well_formed"))
+    per_fetch = parsed.select("fetch_id", "feed_id", "url", "fetched_at", F.col("_entries").alias("_e"),
+                              reason.isNotNull().alias("_failed")).checkpoint(eager=True)
     stats = per_fetch.groupBy("feed_id").agg(
-        F.count(F.lit(1)).alias("fetches"), F.sum(F.col("_ok").cast("long")).alias("ok"),
-        F.sum(F.col("_failed").cast("long")).alias("failed"), F.sum("_entries").cast("long").alias("entries"),
+        F.count(F.lit(1)).alias("fetches"), F.sum(F.col("_e").isNotNull().cast("long")).alias("ok"),
+        F.sum(F.col("_failed").cast("long")).alias("failed"),
+        F.sum(F.coalesce(F.size("_e"), F.lit(0))).cast("long").alias("entries"),
         F.max("fetched_at").alias("last_fetched_at"),
-        F.max(F.when(F.col("_ok"), F.col("fetched_at"))).alias("last_ok_at"))
-    ids = feed_parse(feed_docs, registry).groupBy("feed_id").agg(F.countDistinct("id").alias("distinct_ids"))
+        F.max(F.when(F.col("_e").isNotNull(), F.col("fetched_at"))).alias("last_ok_at"))
+    ids = _entry_rows(per_fetch, registry).groupBy("feed_id").agg(F.countDistinct("id").alias("distinct_ids"))
     out = registry.select("feed_id", "url", "category").join(stats, "feed_id", "left").join(ids, "feed_id", "left")
     zero = F.lit(0).cast("long")
     return out.select("feed_id", "url", "category",
