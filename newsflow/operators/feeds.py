@@ -179,3 +179,19 @@ def feed_health(registry: DataFrame, feed_docs: DataFrame) -> DataFrame:
                       *[F.coalesce(F.col(c), zero).alias(c) for c in ("fetches", "ok", "failed", "entries",
                                                                       "distinct_ids")],
                       "last_fetched_at", "last_ok_at")
+
+
+def entry_latency(articles: DataFrame) -> DataFrame:
+    """Per feed source: how long after an entry's stated time the first fetch saw it.
+
+    ``articles`` are rows of :func:`distinct_feed_articles`.  The stated time is the
+    wall-clock time as written (its zone is not kept), so the lag is approximate by up
+    to the zone offset; negative lags point at feeds that date entries ahead.
+    """
+    stated = F.try_to_timestamp(F.col("published_time"), F.lit("yyyyMMddHHmmss"))
+    lag = (F.unix_timestamp(F.col("first_seen_at")) - F.unix_timestamp(stated)) / F.lit(60.0)
+    dated = articles.select("source", lag.alias("lag_minutes")).where(F.col("lag_minutes").isNotNull())
+    q = F.percentile_approx("lag_minutes", [0.5, 0.9], 1000)
+    return dated.groupBy("source").agg(
+        F.count(F.lit(1)).alias("entries"), q[0].alias("median_lag_minutes"), q[1].alias("p90_lag_minutes"),
+        F.avg((F.col("lag_minutes") < 0).cast("double")).alias("ahead_share"))

@@ -30,3 +30,8 @@ def distinct_feed_articles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_health(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_ops.feed_health(read_table(spark, base_dir, "feed_registry"), read_table(spark, base_dir, "feed_docs"))
+
+
+def feed_entry_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed source: lag between an entry's stated time and the first fetch that saw it."""
+    return feed_ops.entry_latency(feed_ops.distinct_feed_articles(_entries(spark, base_dir)))

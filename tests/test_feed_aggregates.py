@@ -46,3 +46,21 @@ def test_aggregates_follow_entries(spark, request, which):
         if e.published is not None:
             counts[e.published] += 1
     assert times == dict(counts)
+
+
+def test_entry_latency_counts(spark, sf01):
+    from datetime import datetime
+    arts = jobs.distinct_feed_articles(spark, sf01).collect()
+    lags = defaultdict(list)
+    for a in arts:
+        if a.published_time is None:
+            continue
+        stated = datetime.strptime(a.published_time, "%Y%m%d%H%M%S")
+        lags[a.source].append((a.first_seen_at.replace(microsecond=0) - stated).total_seconds() / 60.0)
+    got = {r.source: r for r in jobs.feed_entry_latency(spark, sf01).collect()}
+    assert set(got) == set(lags)
+    for src, values in lags.items():
+        r = got[src]
+        assert r.entries == len(values)
+        assert r.ahead_share == pytest.approx(sum(v < 0 for v in values) / len(values))
+        assert min(values) <= r.median_lag_minutes <= max(values)
