@@ -19,10 +19,10 @@ VECTORIZER_LIST = "vectorizer"
 
 
 def collect_bounded(df: DataFrame, max_rows: int = MAX_WORD_LIST_ROWS) -> list:
-    """Rows of a reference table, refusing tables larger than ``max_rows``."""
+    """Rows of a lookup table, refusing tables larger than ``max_rows``."""
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
-        raise ValueError(f"reference table has more than {max_rows} rows; it is meant to be a small word list")
+        raise ValueError(f"lookup table has more than {max_rows} rows; it is meant to be a small word list")
     return rows
 
 
@@ -35,7 +35,7 @@ def stop_list(stop_words: DataFrame, lists) -> list[str]:
 class TextCleaner:
     """The settings of text cleaning: stop words, verb table and sentiment lexicon.
 
-    Built once from the reference tables (:meth:`from_tables`), saved with a model as
+    Built once from the lookup tables (:meth:`from_tables`), saved with a model as
     JSON (:meth:`to_json`) so that scoring cleans text exactly as training did.
     """
 
