@@ -43,7 +43,8 @@ def fit_category_model(articles: DataFrame, cleaner: TextCleaner, vectorizer_sto
     weights = fx.weigh(counts, vocab)
     vectors = (fx.to_vectors(docs.select("id", "category"), weights, vocab.size, keep=["category"])
                .join(broadcast_if_small(labels), "category").withColumn("label", F.col("label").cast("double"))
-               .join(split.select("id", "split"), "id")).checkpoint(eager=True)
+               .join(split.select("id", "split"), "id"))
+    vectors = models.ready_for_fitting(vectors, weights.count())
     train = vectors.where(F.col("split") == "train")
     test = vectors.where(F.col("split") == "test")
     classifier = models.linear_svm(n_train).fit(train)

@@ -8,6 +8,8 @@ MLlib's ``mean(loss) + regParam/2 |w|^2`` with ``regParam = 1 / (C * n)``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import (LinearSVC, LogisticRegression, NaiveBayes, OneVsRest,
                                        RandomForestClassifier)
 from pyspark.ml.functions import vector_to_array
@@ -20,6 +22,11 @@ LOGISTIC = "LogisticRegression"
 RANDOM_FOREST = "RandomForestClassifier"
 MODEL_NAMES = (RANDOM_FOREST, LINEAR_SVM, NAIVE_BAYES, LOGISTIC)
 
+# Non-zero feature values per partition of the data an iterative fit reads.  Every
+# iteration is one job over all partitions, so partitions much smaller than this
+# spend their time in scheduling rather than in arithmetic.
+NONZEROS_PER_FIT_PARTITION = 2_000_000
+
 # Iteration limits of the iterative fits.
 SVM_MAX_ITER = 30
 LOGISTIC_MAX_ITER = 100
@@ -49,6 +56,19 @@ def random_forest(num_trees: int = 200, max_depth: int = 3, seed: int = 0) -> Ra
                                   featureSubsetStrategy="sqrt", bootstrap=True)
 
 
+def fit_partitions(nonzeros: int, per_partition: int = NONZEROS_PER_FIT_PARTITION) -> int:
+    """Partitions for fitting data with ``nonzeros`` stored feature values."""
+    return max(1, math.ceil(nonzeros / per_partition))
+
+
+def ready_for_fitting(vectors: DataFrame, nonzeros: int) -> DataFrame:
+    """Re-cut ``vectors`` into :func:`fit_partitions` partitions and checkpoint them."""
+    target = fit_partitions(nonzeros)
+    current = vectors.rdd.getNumPartitions()
+    cut = vectors.coalesce(target) if target < current else vectors.repartition(target) if target > current else vectors
+    return cut.checkpoint(eager=True)
+
+
 def estimator(name: str, n_train: int, seed: int = 0):
     if name == LINEAR_SVM:
         return linear_svm(n_train)
