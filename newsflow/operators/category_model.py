@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from newsflow.operators import features as fx
 from newsflow.operators import models, sampling
+from newsflow.operators.lineage import materialize
 from newsflow.operators.lookup import broadcast_if_small
 from newsflow.operators.text import TextCleaner
 from newsflow.sources.model_store import CategoryModel
@@ -33,10 +34,10 @@ def fit_category_model(articles: DataFrame, cleaner: TextCleaner, vectorizer_sto
     SVM per category is fitted against the rest.  Cleaned text, term counts and vectors
     are checkpointed before the iterative fit.
     """
-    docs = articles.select("id", "category", cleaner.clean(F.col("text")).alias("clean")).checkpoint(eager=True)
-    labels = sampling.label_encode(docs).checkpoint(eager=True)
-    split = sampling.stratified_split(docs.select("id", "category"), test_share, seed).checkpoint(eager=True)
-    counts = fx.term_counts(fx.document_terms(docs, vectorizer_stop_words, text_col="clean")).checkpoint(eager=True)
+    docs = materialize(articles.select("id", "category", cleaner.clean(F.col("text")).alias("clean")))
+    labels = materialize(sampling.label_encode(docs))
+    split = materialize(sampling.stratified_split(docs.select("id", "category"), test_share, seed))
+    counts = materialize(fx.term_counts(fx.document_terms(docs, vectorizer_stop_words, text_col="clean")))
     train_ids = split.where(F.col("split") == "train").select("id")
     n_train = train_ids.count()
     vocab = fx.fit_vocabulary(counts.join(train_ids, "id", "left_semi"), n_train)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsflow.functions.terms import term_tokens, with_bigrams
+from newsflow.operators.lineage import materialize
 from newsflow.operators.lookup import broadcast_if_small
 from newsflow.operators.ranking import dense_index
 
@@ -78,7 +79,7 @@ def weigh(counts: DataFrame, vocab: Vocabulary, sublinear: bool = False) -> Data
 
 def tfidf(doc_terms: DataFrame, min_df: int = 1, sublinear: bool = False) -> tuple[DataFrame, Vocabulary]:
     """Weights of every document, with the vocabulary fitted on the same documents."""
-    counts = term_counts(doc_terms).checkpoint(eager=True)
+    counts = materialize(term_counts(doc_terms))
     vocab = fit_vocabulary(counts, doc_terms.count(), min_df)
     return weigh(counts, vocab, sublinear), vocab
 

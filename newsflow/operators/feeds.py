@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.ids import article_id
 from newsflow.functions.times import feed_time_fields, padded_time, unpadded_time
+from newsflow.operators.lineage import materialize
 from newsflow.operators.lookup import broadcast_if_small
 
 RSS_SCHEMA = ("channel struct<item: array<struct<title: string, description: string, pubDate: string>>>, "
@@ -164,8 +165,8 @@ def feed_health(registry: DataFrame, feed_docs: DataFrame) -> DataFrame:
     """Per registered feed: fetches, usable fetches, failures, entries and the last times."""
     parsed = parse_documents(feed_docs.select("fetch_id", "feed_id", "url", "fetched_at", "http_status", "body"))
     reason = _reason(F.col("http_status"), F.col("body"), F.col("_root"), F.col("_well_formed"))
-    per_fetch = parsed.select("fetch_id", "feed_id", "url", "fetched_at", F.col("_entries").alias("_e"),
-                              reason.isNotNull().alias("_failed")).checkpoint(eager=True)
+    per_fetch = materialize(parsed.select("fetch_id", "feed_id", "url", "fetched_at", F.col("_entries").alias("_e"),
+                                          reason.isNotNull().alias("_failed")))
     stats = per_fetch.groupBy("feed_id").agg(
         F.count(F.lit(1)).alias("fetches"), F.sum(F.col("_e").isNotNull().cast("long")).alias("ok"),
         F.sum(F.col("_failed").cast("long")).alias("failed"),

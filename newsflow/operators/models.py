@@ -15,6 +15,7 @@ from pyspark.ml.classification import (LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from newsflow.operators.lineage import materialize
 
 LINEAR_SVM = "LinearSVC"
 NAIVE_BAYES = "MultinomialNB"
@@ -66,7 +67,7 @@ def ready_for_fitting(vectors: DataFrame, nonzeros: int) -> DataFrame:
     target = fit_partitions(nonzeros)
     current = vectors.rdd.getNumPartitions()
     cut = vectors.coalesce(target) if target < current else vectors.repartition(target) if target > current else vectors
-    return cut.checkpoint(eager=True)
+    return materialize(cut)
 
 
 def estimator(name: str, n_train: int, seed: int = 0):

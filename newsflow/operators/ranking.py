@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsflow.operators.lineage import materialize
 from newsflow.operators.lookup import broadcast_if_small
 
 
@@ -27,7 +28,7 @@ def dense_index(df: DataFrame, order: str | Sequence[str], output: str,
     keys = [F.col(c).asc_nulls_last() for c in order]
     ranged = (df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
               .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged)
     pid = F.shiftright(F.col("_mid"), 33)
     sizes = ranged.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n")).collect()
     offsets, total = {}, 0
@@ -62,7 +63,7 @@ def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[str], outp
     keys = [F.col(c).asc_nulls_last() for c in groups + order]
     ranged = (df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
               .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.checkpoint(eager=True).withColumn("_pid", F.shiftright(F.col("_mid"), 33))
+    ranged = materialize(ranged).withColumn("_pid", F.shiftright(F.col("_mid"), 33))
     pieces = ranged.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.operators.cleanse import ARTICLE_COLUMNS, cleansed_from_latest, latest_versions
+from newsflow.operators.lineage import materialize
 from newsflow.operators.text import collect_bounded
 
 BUCKETS = 64
@@ -44,7 +45,7 @@ def merge_into_store(spark: SparkSession, path: str, candidates: DataFrame, buck
     stored = spark.read.parquet(path).where(F.col(BUCKET_COLUMN).isin(touched)).select(*ARTICLE_COLUMNS)
     merged = latest_versions(stored.unionByName(staged.drop(BUCKET_COLUMN)))
     # Materialise before writing: the write replaces the very buckets it reads from.
-    merged = merged.withColumn(BUCKET_COLUMN, _bucket(buckets)).checkpoint(eager=True)
+    merged = materialize(merged.withColumn(BUCKET_COLUMN, _bucket(buckets)))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET_COLUMN).parquet(path))
     return len(touched)

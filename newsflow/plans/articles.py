@@ -10,6 +10,7 @@ from newsflow.operators import archive as archive_ops
 from newsflow.operators import cleanse as cleanse_ops
 from newsflow.operators import monitoring
 from newsflow.operators.dedup import dedup_latest
+from newsflow.operators.lineage import materialize
 from newsflow.operators.taxonomy import category_remap_table
 from newsflow.session import fresh_dir
 from newsflow.sources.csv import archive_csv_scan, table_csv_scan, write_csv_snapshot
@@ -34,7 +35,7 @@ def write_cleansed(spark: SparkSession, base_dir: str, output_dir: str | None =
     and the snapshot folder.
     """
     output_dir = output_dir or fresh_dir(spark, "cleansed")
-    cleansed = cleansed_articles(spark, base_dir).checkpoint(eager=True)
+    cleansed = materialize(cleansed_articles(spark, base_dir))
     table_dir = write_csv_snapshot(cleansed, f"{output_dir}/articles")
     write_csv_snapshot(cleanse_ops.category_counts(cleansed), f"{output_dir}/category_counts")
     return cleansed, table_dir

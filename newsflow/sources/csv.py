@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from newsflow.operators.lineage import materialize
 
 # Stands for a quoted empty field while parsing; it cannot occur in text read as UTF-8.
 _EMPTY_SENTINEL = "\u0000\u0001empty\u0001\u0000"
@@ -92,5 +93,5 @@ def tolerant_csv_scan(spark: SparkSession, path: str, columns: Sequence[str]) ->
     outside_quotes = F.regexp_replace(F.col(corrupt), r'"(?:[^"]|"")*"', "")
     fields = F.size(F.split(outside_quotes, ",", -1))
     too_long = F.col(corrupt).isNotNull() & (fields > F.lit(len(columns)))
-    kept = df.where(~too_long).select(*columns).checkpoint(eager=True)
+    kept = materialize(df.where(~too_long).select(*columns))
     return _restore_empty(kept)
