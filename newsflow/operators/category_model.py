@@ -11,7 +11,7 @@ from newsflow.operators import features as fx
 from newsflow.operators import models, sampling
 from newsflow.operators.lineage import materialize
 from newsflow.operators.lookup import broadcast_if_small
-from newsflow.operators.text import TextCleaner
+from newsflow.operators.text import TextCleaner, text_features
 from newsflow.sources.model_store import CategoryModel
 
 TEST_SHARE = 0.2
@@ -30,11 +30,12 @@ def fit_category_model(articles: DataFrame, cleaner: TextCleaner, vectorizer_sto
                        test_share: float = TEST_SHARE) -> TrainingResult:
     """Train on a stratified share of ``articles`` (``id, category, text``); score the rest.
 
-    Text is cleaned; vocabulary and IDF come from the training part only; one linear
-    SVM per category is fitted against the rest.  Cleaned text, term counts and vectors
+    Text is cleaned (polarity, subjectivity and length are derived alongside, as
+    article features, but stay out of the model); vocabulary and IDF come from the
+    training part only; one linear SVM per category is fitted against the rest.  Cleaned text, term counts and vectors
     are checkpointed before the iterative fit.
     """
-    docs = materialize(articles.select("id", "category", cleaner.clean(F.col("text")).alias("clean")))
+    docs = materialize(text_features(articles, cleaner))
     labels = materialize(sampling.label_encode(docs))
     split = materialize(sampling.stratified_split(docs.select("id", "category"), test_share, seed))
     counts = materialize(fx.term_counts(fx.document_terms(docs, vectorizer_stop_words, text_col="clean")))

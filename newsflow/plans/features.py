@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newsflow.catalog import read_table
 from newsflow.operators import features as fx
 from newsflow.operators.cleanse import labelled_text
+from newsflow.operators.lineage import materialize
 from newsflow.operators import sampling
 from newsflow.operators.text import VECTORIZER_LIST, stop_list
 from newsflow.plans.articles import CLEANSED_ARTICLES_SQL, cleansed_articles
@@ -29,7 +30,7 @@ def labelled_articles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clean_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(id, terms)`` of the cleaned article texts, as the production vectoriser sees them."""
-    feats = article_text_features(spark, base_dir)
+    feats = materialize(article_text_features(spark, base_dir).select("id", "clean"))
     return fx.document_terms(feats, vectorizer_stop_words(spark, base_dir), text_col="clean")
 
 
@@ -55,7 +56,7 @@ def tfidf_ngrams(spark: SparkSession, base_dir: str, min_df: int = NGRAM_MIN_DF)
 
 def top_terms_per_category(spark: SparkSession, base_dir: str, k: int = TOP_TERMS) -> DataFrame:
     """The ``k`` terms of highest mean TF-IDF weight per category (a top-k report)."""
-    feats = article_text_features(spark, base_dir)
+    feats = materialize(article_text_features(spark, base_dir).select("id", "category", "clean"))
     docs = fx.document_terms(feats, vectorizer_stop_words(spark, base_dir), text_col="clean")
     weights, _ = fx.tfidf(docs)
     labelled = weights.join(feats.select("id", "category"), "id")
