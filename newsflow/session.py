@@ -11,7 +11,7 @@ WORK_DIR_CONF = "spark.newsflow.work.dir"
 
 def build_session(master: str = "local[*]", app_name: str = "newsflow",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Return a session with the settings the jobs assume: UTC, AQE on, no UI."""
+    """Return a session with the settings the jobs assume: UTC, AQE on, no UI, RocksDB state."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -23,6 +23,10 @@ def build_session(master: str = "local[*]", app_name: str = "newsflow",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Streaming deduplication keeps every key it has seen; RocksDB keeps that state
+        # on local disk with a bounded memory footprint instead of on the JVM heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
