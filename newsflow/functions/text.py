@@ -44,7 +44,7 @@ def tokenize(normalized: Column) -> Column:
     split = F.transform(raw, lambda t: F.when(
         t.isin(*SPLIT_AFTER_THIRD), F.array(t.substr(F.lit(1), F.lit(3)), t.substr(F.lit(4), F.length(t))))
         .otherwise(F.array(t)))
-    return F.when(normalized.isNotNull(), F.flatten(split))
+    return F.flatten(split)
 
 
 def filter_tokens(tokens: Column, stop_words: Collection[str], min_length: int = MIN_TOKEN_LENGTH) -> Column:

@@ -31,7 +31,9 @@ def document_terms(docs: DataFrame, stop_words: Collection[str], text_col: str =
 
 def term_counts(doc_terms: DataFrame) -> DataFrame:
     """``(id, term, count)`` for every term occurring in a document."""
-    return (doc_terms.select("id", F.explode("terms").alias("term"))
+    # explode_outer keeps the optimizer from copying the whole term expression into an
+    # inferred "non-empty array" filter, which would compute every document's terms twice.
+    return (doc_terms.select("id", F.explode_outer("terms").alias("term")).where(F.col("term").isNotNull())
             .groupBy("id", "term").agg(F.count(F.lit(1)).alias("count")))
 
 

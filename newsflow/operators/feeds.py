@@ -97,8 +97,12 @@ def feed_parse(feed_docs: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def _entry_rows(docs: DataFrame, registry: DataFrame) -> DataFrame:
-    entries = docs.where(F.col("_e").isNotNull()).select(
-        "fetch_id", "feed_id", "url", "fetched_at", F.posexplode("_e").alias("entry_pos", "_entry"))
+    # Exploding with posexplode_outer and dropping the empty rows afterwards keeps any
+    # filter on the entry array from being pushed below the projection that parses the
+    # XML, where it would parse every document a second time.
+    entries = docs.select(
+        "fetch_id", "feed_id", "url", "fetched_at", F.posexplode_outer("_e").alias("entry_pos", "_entry")
+    ).where(F.col("entry_pos").isNotNull())
     labels = broadcast_if_small(registry.select("feed_id", F.col("category").alias("_category")))
     joined = entries.join(labels, "feed_id", "left").withColumn(
         "_fields", feed_time_fields(F.col("_entry.published")))

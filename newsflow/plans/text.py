@@ -42,8 +42,8 @@ def filter_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def lemmatize_verbs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct kept token of the requests with its verb lemma."""
     cleaner = cleaner_for(spark, base_dir, lexicon=False)
-    vocab = (requests(spark, base_dir).select(F.explode(cleaner.kept(F.col("search_text"))).alias("token"))
-             .distinct())
+    vocab = (requests(spark, base_dir).select(F.explode_outer(cleaner.kept(F.col("search_text"))).alias("token"))
+             .where(F.col("token").isNotNull()).distinct())
     return vocab.select("token", cleaner.lemma(F.col("token")).alias("lemma"))
 
 
