@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from newsflow.functions.messages import decode_article, is_json_object
+from newsflow.functions.messages import decode_article
 from newsflow.operators.taxonomy import remap_category, taxonomy_lookup
 from newsflow.streaming import DEFAULT_TRIGGER
 
@@ -18,11 +18,13 @@ def category_article_counts(messages: DataFrame, category_map: DataFrame) -> Dat
     in the deduplication state, so repeat polls and redeliveries add nothing; no
     watermark is used, so late messages count like any other.
     """
-    article = decode_article(F.col("value"))
-    valid = messages.where(is_json_object(F.col("value"))).select(
-        article["id"].alias("id"), article["category"].alias("category")).where(F.col("id").isNotNull())
-    mapped = remap_category(valid, category_map, lookup=taxonomy_lookup(category_map))
-    return mapped.dropDuplicates(["category", "id"]).groupBy("category").agg(F.count(F.lit(1)).alias("articles"))
+    staged = messages.select(decode_article(F.col("value")).alias("_article"))
+    decoded = staged.select(F.col("_article.id").alias("id"), F.col("_article.category").alias("category"))
+    mapped = remap_category(decoded, category_map, lookup=taxonomy_lookup(category_map))
+    # Counting ids skips the NULL ids of invalid or id-less messages; groups left with
+    # none are dropped after the count, so no filter is pushed below the JSON parse.
+    counts = mapped.dropDuplicates(["category", "id"]).groupBy("category").agg(F.count("id").alias("articles"))
+    return counts.where(F.col("articles") > 0)
 
 
 def start_category_counts(messages: DataFrame, category_map: DataFrame, output_dir: str, checkpoint_dir: str,
