@@ -89,3 +89,40 @@ def approx_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     agg = feats.groupBy("category").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return agg.select("category", "n", F.col("q")[0].cast("int").alias("q1"),
                       F.col("q")[1].cast("int").alias("median"), F.col("q")[2].cast("int").alias("q3"))
+
+
+# DuckDB statements of the normalisation and tokenising jobs over the request texts.
+NORMALIZE_TEXT_SQL = r"""
+SELECT request_id,
+       lower(regexp_replace(replace(search_text, '''', ''), '[^\p{L}\p{Nl}\p{No}_]+', ' ', 'g')) AS normalized
+FROM (SELECT DISTINCT request_id, search_text FROM prediction_requests)
+"""
+
+TOKENIZE_TEXT_SQL = r"""
+WITH n AS (
+  SELECT request_id,
+         lower(regexp_replace(replace(search_text, '''', ''), '[^\p{L}\p{Nl}\p{No}_]+', ' ', 'g')) AS s
+  FROM (SELECT DISTINCT request_id, search_text FROM prediction_requests)
+)
+SELECT request_id,
+       CASE WHEN s IS NOT NULL THEN flatten(list_transform(regexp_extract_all(s, '[^ ]+'),
+            lambda t: CASE WHEN t IN ('cannot', 'gimme', 'gonna', 'gotta', 'lemme', 'wanna')
+                           THEN [t[1:3], t[4:]] ELSE [t] END)) END AS tokens
+FROM n
+"""
+
+FILTER_TOKENS_SQL = r"""
+WITH n AS (
+  SELECT request_id,
+         lower(regexp_replace(replace(search_text, '''', ''), '[^\p{L}\p{Nl}\p{No}_]+', ' ', 'g')) AS s
+  FROM (SELECT DISTINCT request_id, search_text FROM prediction_requests)
+), t AS (
+  SELECT request_id,
+         CASE WHEN s IS NOT NULL THEN flatten(list_transform(regexp_extract_all(s, '[^ ]+'),
+              lambda t: CASE WHEN t IN ('cannot', 'gimme', 'gonna', 'gotta', 'lemme', 'wanna')
+                             THEN [t[1:3], t[4:]] ELSE [t] END)) END AS tokens
+  FROM n
+), stops AS (SELECT list(DISTINCT word) AS w FROM stop_words WHERE list IN ('clean', 'custom'))
+SELECT request_id, list_filter(tokens, lambda x: length(x) >= 3 AND NOT list_contains(w, x)) AS kept
+FROM t, stops
+"""

@@ -85,3 +85,11 @@ def test_modifier_scales_next_word(spark):
     assert rows[0].s.polarity == pytest.approx(((0.7 * 1.3) + (-0.7)) / 2)
     assert rows[0].s.subjectivity == pytest.approx(min(1.0, ((0.6 * 1.3) + 0.67) / 2))
     assert rows[1].s.polarity == 0.0 and rows[2].s.subjectivity == 0.0
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+@pytest.mark.parametrize("name", ["normalize_text", "tokenize_text", "filter_tokens"])
+def test_request_text_jobs_match_sql(spark, request, which, name):
+    from tests.oracle import assert_same_rows
+    base = request.getfixturevalue(which)
+    assert_same_rows(getattr(jobs, name)(spark, base), base, getattr(jobs, name.upper() + "_SQL"))
