@@ -143,10 +143,14 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float
 
 
 def mix_sources(docs: DataFrame, copies: str = "copies", **targets) -> DataFrame:
-    """The rows of ``docs`` that the mix takes, with the number of times in a new column ``copies``."""
+    """The rows of ``docs`` that the mix takes, with the number of times in the column ``copies``.
+
+    A column of that name is replaced.
+    """
     taken = mixture(docs, **targets).where(F.col("copies") > 0).select("key", "copies").distinct()
     rows = docs.select(packed(docs).alias("row"), _key().alias("key"))
-    return rows.join(taken, "key").select(*unpacked("row", docs.columns), F.col("copies").alias(copies))
+    others = [c for c in docs.columns if c != copies]
+    return rows.join(taken, "key").select(*unpacked("row", others), F.col("copies").alias(copies))
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
