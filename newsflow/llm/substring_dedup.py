@@ -14,7 +14,6 @@ their hash, misses none.
 
 from __future__ import annotations
 
-import hashlib
 import zlib
 from collections.abc import Iterator
 
@@ -42,7 +41,7 @@ CELLS = 1 << 27
 BLOCK_BITS = 32_768
 
 # Anchors that a task gathers before it sums them.
-GATHERED = 4_000_000
+GATHERED = 1_000_000
 
 
 def _anchors(words: Words, window: int) -> np.ndarray:
@@ -208,15 +207,6 @@ def dedup_substrings(docs: DataFrame, window: int = WINDOW, cells: int = CELLS)
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: its words, how many of them repeat a passage of an earlier one, and a digest of the rest."""
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # bytes.split() parts at ASCII white space only, as the windows do
-            shas = [hashlib.sha256(b" ".join((t or "").encode().split())).hexdigest()
-                    for t in batch.column(3).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(shas)],
-                                             names=["doc_id", "n_words", "n_removed", "kept_sha256"])
-
     cleaned = without_repeats(read_table(spark, base_dir, "documents").select("doc_id", "text"))
-    return cleaned.select("row.doc_id", "n_words", "n_removed", "text").mapInArrow(
-        digest, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cleaned.select("row.doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

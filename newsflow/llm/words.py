@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text that are worked on at once; a longer text makes a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 250_000
 
 # Words longer than this many bytes are hashed one by one.
 LONG_WORD = 512
