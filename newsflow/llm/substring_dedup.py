@@ -30,7 +30,7 @@ from newsflow.llm.words import Words, mix, sliding_min, word_slices
 WINDOW = 50
 
 # Words in the runs that anchors are chosen from.
-ANCHOR_RUN = 8
+ANCHOR_RUN = 24
 
 # Cells in each of the sketch's two lines.  The marks take 2 * CELLS / 8 bytes, 32 MB, in
 # every task, however large the corpus is.  A fuller sketch marks more windows than
