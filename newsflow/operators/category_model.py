@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from newsflow.operators import features as fx
 from newsflow.operators import models, sampling
 from newsflow.operators.lineage import materialize
-from newsflow.operators.lookup import broadcast_if_small
+from newsflow.operators.lookup import broadcast_if_small, join_by_id
 from newsflow.operators.text import TextCleaner, text_features
 from newsflow.sources.model_store import CategoryModel
 
@@ -32,29 +32,28 @@ def fit_category_model(articles: DataFrame, cleaner: TextCleaner, vectorizer_sto
 
     Text is cleaned (polarity, subjectivity and length are derived alongside, as
     article features, but stay out of the model); vocabulary and IDF come from the
-    training part only; one linear SVM per category is fitted against the rest.  Cleaned text, term counts and vectors
-    are checkpointed before the iterative fit.
+    training part only; one linear SVM is fitted for each category of the training part
+    against the rest.  Cleaned text, term counts and vectors are checkpointed before the
+    iterative fit.
     """
     docs = materialize(text_features(articles, cleaner))
-    labels = materialize(sampling.label_encode(docs))
     split = materialize(sampling.stratified_split(docs.select("id", "category"), test_share, seed))
+    labels = materialize(sampling.label_encode(split.where(F.col("split") == "train")))
     counts = materialize(fx.term_counts(fx.document_terms(docs, vectorizer_stop_words, text_col="clean")))
     train_ids = split.where(F.col("split") == "train").select("id")
     n_train = train_ids.count()
-    vocab = fx.fit_vocabulary(counts.join(train_ids, "id", "left_semi"), n_train)
-    weights = fx.weigh(counts, vocab)
-    vectors = (fx.to_vectors(docs.select("id", "category"), weights, vocab.size, keep=["category"])
-               .join(broadcast_if_small(labels), "category").withColumn("label", F.col("label").cast("double"))
-               .join(split.select("id", "split"), "id"))
-    vectors = models.ready_for_fitting(vectors, weights.count())
-    train = vectors.where(F.col("split") == "train")
+    vocab = fx.fit_vocabulary(join_by_id(counts, train_ids, "left_semi"), n_train)
+    weights = materialize(fx.weigh(counts, vocab).select("id", "index", "weight"))
+    vectors = models.ready_for_fitting(fx.to_vectors(split, weights, vocab.size, keep=["category", "split"]), weights.count())
+    train = (vectors.where(F.col("split") == "train").join(broadcast_if_small(labels), "category")
+             .withColumn("label", F.col("label").cast("double")))
     test = vectors.where(F.col("split") == "test")
     classifier = models.linear_svm(n_train).fit(train)
     model = CategoryModel(classifier, vocab.table.select("term", "idf", "index"), labels, cleaner,
                           tuple(vectorizer_stop_words), vocab.size)
     test_pred = models.label_decode(classifier.transform(test), labels).select("id", "category", "predicted")
     n_test = test.count()
-    return TrainingResult(model, test_pred, n_train, n_test, labels.count())
+    return TrainingResult(model, test_pred, n_train, n_test, split.select("category").distinct().count())
 
 
 def score_texts(model: CategoryModel, docs: DataFrame, text: Column | str = "text", id_col: str = "id") -> DataFrame:

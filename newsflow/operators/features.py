@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from newsflow.functions.terms import term_tokens, with_bigrams
 from newsflow.operators.lineage import materialize
-from newsflow.operators.lookup import broadcast_if_small
+from newsflow.operators.lookup import broadcast_if_small, join_by_id
 from newsflow.operators.ranking import dense_index
 
 
@@ -96,7 +96,7 @@ def to_vectors(docs: DataFrame, weights: DataFrame, size: int, keep: Collection[
     """
     entries = weights.groupBy("id").agg(F.array_sort(F.collect_list(F.struct(
         F.col("index").cast("int").alias("i"), F.col("weight").alias("w")))).alias("_e"))
-    joined = docs.join(entries, "id", "left")
+    joined = join_by_id(docs, entries, "left")
     e = F.coalesce(F.col("_e"), F.array().cast("array<struct<i:int,w:double>>"))
     js = F.to_json(F.struct(F.lit(0).cast("byte").alias("type"), F.lit(size).alias("size"),
                             F.transform(e, lambda x: x["i"]).alias("indices"),

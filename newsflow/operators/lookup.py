@@ -17,3 +17,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def join_by_id(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on ``id``, where NULL equals NULL: an article without an id counts like any other."""
+    right = right.withColumnRenamed("id", "_right_id")
+    return left.join(right, F.col("id").eqNullSafe(F.col("_right_id")), how).drop("_right_id")

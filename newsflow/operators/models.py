@@ -12,10 +12,13 @@ import math
 
 from pyspark.ml.classification import (LinearSVC, LogisticRegression, NaiveBayes, OneVsRest,
                                        RandomForestClassifier)
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
 from newsflow.operators.lineage import materialize
+from newsflow.operators.lookup import broadcast_if_small
+from newsflow.operators.sampling import label_encode
 
 LINEAR_SVM = "LinearSVC"
 NAIVE_BAYES = "MultinomialNB"
@@ -27,13 +30,14 @@ MODEL_NAMES = (RANDOM_FOREST, LINEAR_SVM, NAIVE_BAYES, LOGISTIC)
 # iteration is one job over all partitions, so partitions much smaller than this
 # spend their time in scheduling rather than in arithmetic.
 NONZEROS_PER_FIT_PARTITION = 2_000_000
+# Below that, data is spread over the cores as long as each gets this many.
+LEAST_NONZEROS_PER_CORE = 200_000
 
-# Iteration limits of the iterative fits.
-SVM_MAX_ITER = 30
-LOGISTIC_MAX_ITER = 100
+# The iterative fits end when they converge, long before this; it only stops endless ones.
+MAX_ITER = 1_000
 
 
-def linear_svm(n_train: int, c: float = 1.0, max_iter: int = SVM_MAX_ITER, parallelism: int = 8) -> OneVsRest:
+def linear_svm(n_train: int, c: float = 1.0, max_iter: int = MAX_ITER, parallelism: int = 8) -> OneVsRest:
     """One binary linear SVM per class against the rest, L2 penalty, with intercepts."""
     svc = LinearSVC(regParam=1.0 / (c * max(n_train, 1)), standardization=False, fitIntercept=True,
                     maxIter=max_iter)
@@ -45,7 +49,7 @@ def naive_bayes(alpha: float = 1.0) -> NaiveBayes:
     return NaiveBayes(smoothing=alpha, modelType="multinomial")
 
 
-def logistic(n_train: int, c: float = 1.0, max_iter: int = LOGISTIC_MAX_ITER) -> LogisticRegression:
+def logistic(n_train: int, c: float = 1.0, max_iter: int = MAX_ITER) -> LogisticRegression:
     """Multinomial logistic regression, L2 penalty, with intercepts."""
     return LogisticRegression(family="multinomial", regParam=1.0 / (c * max(n_train, 1)), elasticNetParam=0.0,
                               standardization=False, fitIntercept=True, maxIter=max_iter)
@@ -57,17 +61,15 @@ def random_forest(num_trees: int = 200, max_depth: int = 3, seed: int = 0) -> Ra
                                   featureSubsetStrategy="sqrt", bootstrap=True)
 
 
-def fit_partitions(nonzeros: int, per_partition: int = NONZEROS_PER_FIT_PARTITION) -> int:
+def fit_partitions(nonzeros: int, cores: int = 1) -> int:
     """Partitions for fitting data with ``nonzeros`` stored feature values."""
-    return max(1, math.ceil(nonzeros / per_partition))
+    return max(1, math.ceil(nonzeros / NONZEROS_PER_FIT_PARTITION), min(cores, nonzeros // LEAST_NONZEROS_PER_CORE))
 
 
 def ready_for_fitting(vectors: DataFrame, nonzeros: int) -> DataFrame:
-    """Re-cut ``vectors`` into :func:`fit_partitions` partitions and checkpoint them."""
-    target = fit_partitions(nonzeros)
-    current = vectors.rdd.getNumPartitions()
-    cut = vectors.coalesce(target) if target < current else vectors.repartition(target) if target > current else vectors
-    return materialize(cut)
+    """``vectors`` in :func:`fit_partitions` partitions, checkpointed."""
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    return materialize(vectors.repartition(fit_partitions(nonzeros, cores)))
 
 
 def estimator(name: str, n_train: int, seed: int = 0):
@@ -82,10 +84,28 @@ def estimator(name: str, n_train: int, seed: int = 0):
     raise ValueError(f"unknown model {name}")
 
 
+def fit_and_predict(name: str, train: DataFrame, test: DataFrame, seed: int = 0,
+                    labels: DataFrame | None = None) -> DataFrame:
+    """``test`` with ``predicted``: the category that a model fitted on ``train`` gives each row.
+
+    Both have ``category`` and ``features``.  Only categories with a training row are coded
+    and fitted (``labels`` holds their codes, if known), so a category that occurs in
+    ``test`` alone counts as an error and no more.  If all training rows share one
+    category, it is predicted; without any, NULL is.
+    """
+    labels = label_encode(train) if labels is None else labels
+    known = [r.category for r in labels.limit(2).collect()]
+    if len(known) < 2:
+        return test.withColumns({"predicted": F.lit(known[0] if known else None).cast("string"),
+                                 "probability": array_to_vector(F.array(F.lit(1.0)))})
+    coded = train.join(broadcast_if_small(labels), "category").withColumn("label", F.col("label").cast("double"))
+    return label_decode(estimator(name, coded.count(), seed).fit(coded).transform(test), labels)
+
+
 def accuracy(predictions: DataFrame) -> float:
-    """Share of rows whose prediction equals the label."""
-    row = predictions.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a")).first()
-    return float(row["a"]) if row and row["a"] is not None else 0.0
+    """Share of rows whose predicted category is their own."""
+    right = F.col("predicted").eqNullSafe(F.col("category"))
+    return float(predictions.agg(F.avg(right.cast("double"))).first()[0] or 0.0)
 
 
 def max_probability(predictions: DataFrame) -> DataFrame:
@@ -95,7 +115,6 @@ def max_probability(predictions: DataFrame) -> DataFrame:
 
 def label_decode(predictions: DataFrame, labels: DataFrame, output: str = "predicted") -> DataFrame:
     """Turn the numeric ``prediction`` back into its category name via the label dictionary."""
-    from newsflow.operators.lookup import broadcast_if_small
     lk = broadcast_if_small(labels.select(F.col("label").cast("double").alias("prediction"),
                                           F.col("category").alias(output)))
     return predictions.join(lk, "prediction", "left")

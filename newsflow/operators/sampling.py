@@ -8,9 +8,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsflow.operators.lineage import materialize
 from newsflow.operators.lookup import broadcast_if_small
 from newsflow.operators.ranking import dense_index, rank_within
-from newsflow.operators.text import collect_bounded
 
 TRAIN, TEST = "train", "test"
 
@@ -39,17 +39,19 @@ def _ceil_share(n: int, share: float) -> int:
     return math.ceil(frac * n)
 
 
-def quotas(class_sizes: dict, test_rows: int) -> dict:
-    """Test rows per class by largest remainder, ties to the larger class, then the smaller name."""
-    total = sum(class_sizes.values())
-    if total == 0:
-        return {c: 0 for c in class_sizes}
-    base = {c: (n * test_rows) // total for c, n in class_sizes.items()}
-    left = test_rows - sum(base.values())
-    order = sorted(class_sizes, key=lambda c: (-((class_sizes[c] * test_rows) % total), -class_sizes[c], c))
-    for c in order[:left]:
-        base[c] += 1
-    return base
+def quotas(class_sizes: DataFrame, test_rows: int) -> DataFrame:
+    """``(_stratum, _quota)``: test rows per class of ``(_stratum, _n)``.
+
+    They are shared by largest remainder, ties to the larger class, then the smaller name.
+    """
+    total = F.lit(class_sizes.agg(F.sum("_n")).first()[0] or 1).cast("decimal(19,0)")
+    product = F.col("_n").cast("decimal(19,0)") * F.lit(test_rows).cast("decimal(19,0)")
+    shares = materialize(class_sizes.select(
+        "_stratum", (-F.col("_n")).alias("_smaller"), (-(product % total)).alias("_lacking"),
+        ((product - product % total) / total).cast("long").alias("_whole")))
+    left = test_rows - (shares.agg(F.sum("_whole")).first()[0] or 0)
+    ranked, _ = dense_index(shares, ["_lacking", "_smaller", "_stratum"], "_place")
+    return ranked.select("_stratum", (F.col("_whole") + (F.col("_place") < left).cast("long")).alias("_quota"))
 
 
 def stratified_split(df: DataFrame, test_share: float = 0.2, seed: int = 0, label: str = "category",
@@ -62,11 +64,9 @@ def stratified_split(df: DataFrame, test_share: float = 0.2, seed: int = 0, labe
     """
     stratum = F.col(label) if stratify else F.lit("")
     staged = df.withColumn("_stratum", stratum).withColumn("_h", hash_rank_key(F.col(key), seed))
-    sizes = {r["_stratum"]: r["n"] for r in collect_bounded(
-        staged.groupBy("_stratum").agg(F.count(F.lit(1)).alias("n")))}
-    n = sum(sizes.values())
-    q = quotas(sizes, _ceil_share(n, test_share))
-    quota_df = broadcast_if_small(df.sparkSession.createDataFrame(sorted(q.items()), "_stratum string, _quota long"))
+    sizes = materialize(staged.groupBy("_stratum").agg(F.count(F.lit(1)).alias("_n")))
+    n = sizes.agg(F.sum("_n")).first()[0] or 0
+    quota_df = broadcast_if_small(quotas(sizes, _ceil_share(n, test_share)))
     ranked = rank_within(staged, ["_stratum"], ["_h", key], "_rank")
     out = ranked.join(quota_df, "_stratum")
     split = F.when(F.col("_rank") < F.col("_quota"), F.lit(TEST)).otherwise(F.lit(TRAIN))

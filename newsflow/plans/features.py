@@ -9,6 +9,7 @@ from newsflow.catalog import read_table
 from newsflow.operators import features as fx
 from newsflow.operators.cleanse import labelled_text
 from newsflow.operators.lineage import materialize
+from newsflow.operators.lookup import join_by_id
 from newsflow.operators import sampling
 from newsflow.operators.text import VECTORIZER_LIST, stop_list
 from newsflow.plans.articles import CLEANSED_ARTICLES_SQL, cleansed_articles
@@ -36,7 +37,7 @@ def clean_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ngram_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(id, terms)`` of labelled article texts with unigrams and bigrams."""
-    return fx.document_terms(labelled_articles(spark, base_dir), vectorizer_stop_words(spark, base_dir),
+    return fx.document_terms(materialize(labelled_articles(spark, base_dir)), vectorizer_stop_words(spark, base_dir),
                              bigrams=True)
 
 
@@ -59,7 +60,7 @@ def top_terms_per_category(spark: SparkSession, base_dir: str, k: int = TOP_TERM
     feats = materialize(article_text_features(spark, base_dir).select("id", "category", "clean"))
     docs = fx.document_terms(feats, vectorizer_stop_words(spark, base_dir), text_col="clean")
     weights, _ = fx.tfidf(docs)
-    labelled = weights.join(feats.select("id", "category"), "id")
+    labelled = join_by_id(weights, feats.select("id", "category"))
     sums = labelled.groupBy("category", "term").agg(F.sum("weight").alias("_sum"))
     sizes = feats.groupBy("category").agg(F.count(F.lit(1)).alias("_docs"))
     scored = sums.join(sizes, "category").select(
@@ -78,18 +79,18 @@ def label_factorize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
-    split = sampling.stratified_split(cleansed_articles(spark, base_dir).select("id", "category"), 0.2, seed)
+    split = sampling.stratified_split(materialize(cleansed_articles(spark, base_dir).select("id", "category")), 0.2, seed)
     return split.select("id", "category", "split")
 
 
 def holdout_split(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
-    split = sampling.stratified_split(labelled_articles(spark, base_dir).select("id", "category"), 0.33, seed,
-                                      stratify=False)
+    docs = materialize(labelled_articles(spark, base_dir).select("id", "category"))
+    split = sampling.stratified_split(docs, 0.33, seed, stratify=False)
     return split.select("id", "category", "split")
 
 
 def stratified_kfold(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
-    folds = sampling.stratified_kfold(labelled_articles(spark, base_dir).select("id", "category"), k)
+    folds = sampling.stratified_kfold(materialize(labelled_articles(spark, base_dir).select("id", "category")), k)
     return folds.select("id", "category", "fold_idx")
 
 
