@@ -108,5 +108,9 @@ def category_counts(cleansed: DataFrame) -> DataFrame:
 
 
 def class_balance(cleansed: DataFrame) -> DataFrame:
-    """Non-NULL texts per category."""
-    return cleansed.groupBy("category").agg(F.count("text").alias("n"))
+    """``(category, n, share, weight)``: articles per category, their part of all, and the weight that evens classes out."""
+    counts = cleansed.groupBy("category").agg(F.count("text").alias("n"))
+    total = counts.agg(F.sum("n").alias("_total"), F.count("*").alias("_classes"))
+    return counts.join(F.broadcast(total)).select(  # a single row
+        "category", "n", (F.col("n") / F.col("_total")).alias("share"),
+        (F.col("_total") / (F.col("_classes") * F.col("n"))).alias("weight"))

@@ -31,20 +31,30 @@ ROOT_PATTERN = _PROLOG + r"<([A-Za-z_][A-Za-z0-9_.:-]*)"
 HTTP_ERROR, NO_BODY, NOT_XML, NOT_FEED = "http_error", "no_body", "not_xml", "not_feed"
 
 
+# Comments and CDATA sections, which may hold anything, and what follows the root element.
+_OPAQUE = r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->"
+_AFTER_FEED = r"(?s)</(?:[\w.-]+:)?(?:rss|feed)\s*>(.*)$"
+_AFTER_LAST_TAG = r">([^>]*)$"
+
+ATOM_NAMESPACE = "http://www.w3.org/2005/Atom"
+
+
 def root_element(body: Column) -> Column:
-    """Name of the first element of a document, or NULL when there is none."""
+    """Name of the first element of a document, or NULL; an Atom feed's is ``feed`` under any prefix."""
     name = F.regexp_extract(body, ROOT_PATTERN, 1)
-    return F.when(name != "", name)
+    return F.when(name.endswith(":feed") & body.contains(ATOM_NAMESPACE), "feed").when(name != "", name)
 
 
-def _strip_bom(body: Column) -> Column:
-    return F.regexp_replace(body, r"^\x{FEFF}", "")
+def _ends_with_root(body: Column, root: Column) -> Column:
+    """True when nothing but white space, comments and instructions follows the root element."""
+    bare = F.regexp_replace(body, _OPAQUE, "")
+    rest = F.when(root.isin("rss", "feed"), F.regexp_extract(bare, _AFTER_FEED, 1)).otherwise(
+        F.regexp_extract(bare, _AFTER_LAST_TAG, 1))
+    return rest.rlike(r"^\s*+(?:<\?[^>]*+>\s*+)*+$")
 
 
-def well_formed(body: Column) -> Column:
-    """True when the body (less a leading byte-order mark) parses as one XML document."""
-    parsed = F.from_xml(_strip_bom(body), WELL_FORMED_SCHEMA, XML_OPTIONS)
-    return body.isNotNull() & root_element(body).isNotNull() & parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+def _strip_bom(body: Column) -> Column:
+    return F.regexp_replace(body, r"^\x{FEFF}", "")
 
 
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
@@ -59,13 +69,15 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     parsed = rooted.select(
         "*",
         F.when(root == "rss", F.from_xml(clean, RSS_SCHEMA, XML_OPTIONS)).alias("_rss"),
-        F.when(root == "feed", F.from_xml(clean, ATOM_SCHEMA, XML_OPTIONS)).alias("_atom"),
+        F.when((root == "feed") & clean.rlike(_PROLOG + "<feed"), F.from_xml(clean, ATOM_SCHEMA, XML_OPTIONS))
+        .when(root == "feed", F.from_xml(clean, ATOM_SCHEMA, XML_OPTIONS | {"ignoreNamespace": "true"})).alias("_atom"),
+        _ends_with_root(clean, root).alias("_ends"),
         F.when(root.isNotNull() & ~root.isin("rss", "feed"),
                F.from_xml(clean, WELL_FORMED_SCHEMA, XML_OPTIONS)).alias("_other"))
     rss, atom, other = F.col("_rss"), F.col("_atom"), F.col("_other")
-    rss_ok = rss.isNotNull() & rss["_corrupt_record"].isNull()
-    atom_ok = atom.isNotNull() & atom["_corrupt_record"].isNull()
-    other_ok = other.isNotNull() & other["_corrupt_record"].isNull()
+    rss_ok = F.col("_ends") & rss.isNotNull() & rss["_corrupt_record"].isNull()
+    atom_ok = F.col("_ends") & atom.isNotNull() & atom["_corrupt_record"].isNull()
+    other_ok = F.col("_ends") & other.isNotNull() & other["_corrupt_record"].isNull()
     rss_items = F.transform(F.coalesce(rss["channel"]["item"], F.array()), lambda e: F.struct(
         e["title"].alias("title"), e["description"].alias("summary"), e["pubDate"].alias("published")))
     atom_items = F.transform(F.coalesce(atom["entry"], F.array()), lambda e: F.struct(
@@ -75,20 +87,6 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     return parsed.select(*docs.columns, "_root", entries.alias("_entries"), ok.alias("_well_formed"))
 
 
-def parse_entries(body: Column) -> Column:
-    """Array of ``(title, summary, published)`` entries of an RSS or Atom body, else NULL."""
-    root = root_element(body)
-    clean = _strip_bom(body)
-    rss = F.from_xml(clean, RSS_SCHEMA, XML_OPTIONS)
-    atom = F.from_xml(clean, ATOM_SCHEMA, XML_OPTIONS)
-    rss_items = F.transform(F.coalesce(rss["channel"]["item"], F.array()), lambda e: F.struct(
-        e["title"].alias("title"), e["description"].alias("summary"), e["pubDate"].alias("published")))
-    atom_items = F.transform(F.coalesce(atom["entry"], F.array()), lambda e: F.struct(
-        e["title"].alias("title"), e["summary"].alias("summary"), e["published"].alias("published")))
-    return (F.when((root == "rss") & rss.isNotNull() & rss["_corrupt_record"].isNull(), rss_items)
-            .when((root == "feed") & atom.isNotNull() & atom["_corrupt_record"].isNull(), atom_items))
-
-
 def feed_parse(feed_docs: DataFrame, registry: DataFrame) -> DataFrame:
     """One article row per entry of every well-formed RSS or Atom fetch, repeat polls kept."""
     docs = parse_documents(feed_docs.select("fetch_id", "feed_id", "url", "fetched_at", "body")).select(
@@ -140,11 +138,6 @@ def _reason(status: Column, body: Column, root: Column, ok: Column) -> Column:
             .when(~root.isin("rss", "feed"), F.lit(NOT_FEED)))
 
 
-def failure_reason(status: Column, body: Column) -> Column:
-    """Why a fetch yields no articles, or NULL when it is a feed or not modified."""
-    return _reason(status, body, root_element(body), well_formed(body))
-
-
 def broken_feed_docs(feed_docs: DataFrame) -> DataFrame:
     """Fetches that yield no articles, with the reason."""
     parsed = parse_documents(feed_docs.select("fetch_id", "feed_id", "url", "fetched_at", "http_status", "body"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from newsflow.session import checkpoint_root
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and return it read from there.
@@ -14,6 +16,7 @@ def materialize(df: DataFrame) -> DataFrame:
     released afterwards.  Later failures recompute from the checkpoint, not from the
     sources.
     """
+    checkpoint_root(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     checkpointed = cached.checkpoint(eager=True)
     cached.unpersist()

@@ -36,11 +36,14 @@ LEAST_NONZEROS_PER_CORE = 200_000
 # The iterative fits end when they converge, long before this; it only stops endless ones.
 MAX_ITER = 1_000
 
+# Relative change of the objective below which a linear SVM has converged.
+SVM_TOLERANCE = 1e-4
+
 
 def linear_svm(n_train: int, c: float = 1.0, max_iter: int = MAX_ITER, parallelism: int = 8) -> OneVsRest:
     """One binary linear SVM per class against the rest, L2 penalty, with intercepts."""
     svc = LinearSVC(regParam=1.0 / (c * max(n_train, 1)), standardization=False, fitIntercept=True,
-                    maxIter=max_iter)
+                    maxIter=max_iter, tol=SVM_TOLERANCE)
     return OneVsRest(classifier=svc, parallelism=parallelism)
 
 

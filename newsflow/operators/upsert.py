@@ -1,54 +1,38 @@
 """Keeping the cleansed article table current by upserting new arrivals.
 
-The store keeps the winning *version* of each id (before scrubbing) in a Parquet
-folder partitioned by a hash bucket of the id.  Merging an arrival reads only the
-buckets its ids fall in, re-picks the winner of each id among the stored and the new
-versions, and overwrites just those buckets (dynamic partition overwrite).  Because
-the pick is a maximum, merging is associative and idempotent: any split of the input
-into arrivals gives the table a single full recompute gives, and merging an arrival
-twice changes nothing.  The cleansed table is the scrub of the stored versions.
+The store is a Parquet folder of article *versions* (before scrubbing).  An arrival
+appends its own winning version of each id, so merging writes no more than the arrival;
+readers pick the winner of each id among all versions.  Because the pick is a maximum,
+merging is associative and idempotent: any split of the input into arrivals gives the
+table a single full recompute gives, and merging an arrival twice changes nothing.
+:func:`compact_store` writes the winners alone into a new folder, now and then.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newsflow.operators.cleanse import ARTICLE_COLUMNS, cleansed_from_latest, latest_versions
-from newsflow.operators.lineage import materialize
-from newsflow.operators.text import collect_bounded
 
-BUCKETS = 64
-BUCKET_COLUMN = "id_bucket"
 
+def write_store(latest: DataFrame, path: str) -> None:
+    """Create the store at ``path`` from winning versions."""
+    latest.select(*ARTICLE_COLUMNS).write.parquet(path)
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)).cast("int")
 
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """The winning version of each id."""
+    return latest_versions(spark.read.parquet(path))
 
-def write_store(latest: DataFrame, path: str, buckets: int = BUCKETS) -> None:
-    """Create (or replace) the store at ``path`` from winning versions."""
-    (latest.select(*ARTICLE_COLUMNS).withColumn(BUCKET_COLUMN, _bucket(buckets))
-     .write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path))
 
+def merge_into_store(candidates: DataFrame, path: str) -> None:
+    """Upsert candidate versions into the store."""
+    latest_versions(candidates).select(*ARTICLE_COLUMNS).write.mode("append").parquet(path)
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*ARTICLE_COLUMNS)
-
-
-def merge_into_store(spark: SparkSession, path: str, candidates: DataFrame, buckets: int = BUCKETS) -> int:
-    """Upsert candidate versions into the store; returns the number of buckets rewritten."""
-    staged = candidates.select(*ARTICLE_COLUMNS).withColumn(BUCKET_COLUMN, _bucket(buckets))
-    touched = [r[BUCKET_COLUMN] for r in collect_bounded(staged.select(BUCKET_COLUMN).distinct(), buckets)]
-    if not touched:
-        return 0
-    stored = spark.read.parquet(path).where(F.col(BUCKET_COLUMN).isin(touched)).select(*ARTICLE_COLUMNS)
-    merged = latest_versions(stored.unionByName(staged.drop(BUCKET_COLUMN)))
-    # Materialise before writing: the write replaces the very buckets it reads from.
-    merged = materialize(merged.withColumn(BUCKET_COLUMN, _bucket(buckets)))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COLUMN).parquet(path))
-    return len(touched)
+
+def compact_store(spark: SparkSession, path: str, target: str) -> None:
+    """Write the store at ``path`` to the new folder ``target`` with one version of each id."""
+    write_store(read_store(spark, path), target)
 
 
 def cleansed_store(spark: SparkSession, path: str) -> DataFrame:

@@ -67,7 +67,7 @@ def import_archive_csv(spark: SparkSession, archive_csv, output_dir: str) -> Dat
 
 def class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Articles with text per category: the class sizes a classifier is trained on."""
-    return cleanse_ops.class_balance(cleansed_articles(spark, base_dir))
+    return cleanse_ops.class_balance(materialize(cleansed_articles(spark, base_dir).select("category", "text")))
 
 
 def category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -196,7 +196,9 @@ SELECT id, category, text FROM cleansed WHERE text <> '--' AND text IS NOT NULL
 """
 
 CLASS_BALANCE_SQL = CLEANSED_ARTICLES_SQL + """
-SELECT category, count(text) AS n FROM cleansed WHERE text <> '--' GROUP BY category
+SELECT category, count(text) AS n, count(text) / sum(count(text)) OVER () AS share,
+       sum(count(text)) OVER () / (count(*) OVER () * count(text)) AS weight
+FROM cleansed WHERE text <> '--' GROUP BY category
 """
 
 IMPORT_ARCHIVE_SQL = CLEANSED_ARTICLES_SQL + """

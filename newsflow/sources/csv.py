@@ -8,10 +8,17 @@ Leading and trailing spaces are always kept.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from newsflow.operators.archive import ARCHIVE_COLUMNS
 from newsflow.operators.lineage import materialize
 
 # Stands for a quoted empty field while parsing; it cannot occur in text read as UTF-8.
@@ -47,11 +54,36 @@ def read_csv_by_header(spark: SparkSession, path: str | Sequence[str], columns:
     return df.select(*[F.col(f"`{c}`") for c in columns])
 
 
-def archive_csv_scan(spark: SparkSession, path: str | Sequence[str],
-                     columns: Sequence[str] | None = None) -> DataFrame:
-    """The news archive export: header names, double-quote quoting, backslash escapes."""
-    from newsflow.operators.archive import ARCHIVE_COLUMNS
-    return read_csv_by_header(spark, path, ARCHIVE_COLUMNS if columns is None else columns, ARCHIVE_CSV_OPTIONS)
+def files_by_header(spark: SparkSession, path: str | Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files under ``path``, grouped by the column names in their first line."""
+    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
+
+    def header(file: str) -> tuple[str, ...]:
+        line = spark.read.text(file).first()  # reads no more than the file's beginning
+        return tuple(next(csv.reader([line.value.removeprefix("\ufeff")]))) if line and line.value else ()
+
+    groups: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(8) as pool:
+        for file, names in zip(files, pool.map(header, files)):
+            groups.setdefault(names, []).append(file)
+    groups.pop((), None)
+    return groups
+
+
+def _picked(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.select(*[F.col(f"`{c}`") if c in df.columns else F.lit(None).cast("string").alias(c) for c in columns])
+
+
+def _strings(names: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(c, T.StringType(), True) for c in names])
+
+
+def archive_csv_scan(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str] = ARCHIVE_COLUMNS) -> DataFrame:
+    """The news archive export: double-quote quoting, backslash escapes, columns by each file's own header."""
+    reader = spark.read.options(**ARCHIVE_CSV_OPTIONS).option("emptyValue", _EMPTY_SENTINEL)
+    parts = [_picked(_restore_empty(reader.schema(_strings(names)).csv(files)), columns)
+             for names, files in files_by_header(spark, path).items()]
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], _strings(columns)))
 
 
 def table_csv_scan(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -73,25 +105,21 @@ def write_csv_snapshot(df: DataFrame, path: str, single_file: bool = True) -> st
     return path
 
 
-def tolerant_csv_scan(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read every CSV file of a folder against ``columns``, skipping over-long rows.
+def tolerant_csv_scan(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``columns`` of all CSV files of a folder, by each file's own header, skipping over-long rows.
 
-    A row with more fields than the header is dropped; a row with fewer keeps its
-    fields and gets NULL for the missing ones.  Spark's ``PERMISSIVE`` mode pads
-    short rows but would also flag them, so the over-long ones are told apart by
-    counting the separators outside quotes in the corrupt-record text.  The result is
-    checkpointed with all its columns, because a later projection of fewer columns
-    would let the parser accept the bad rows again.
+    A row with more fields than the header is dropped; a row with fewer keeps its fields
+    and gets NULL for the missing ones.  Empty fields are NULL.  Spark flags both kinds of
+    row, so they are told apart by the separators outside quotes.  The result is
+    checkpointed with all its columns, because a later projection of fewer columns would
+    let the parser accept the bad rows again.
     """
-    from pyspark.sql import types as T
     corrupt = "_corrupt_record"
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns]
-                          + [T.StructField(corrupt, T.StringType(), True)])
-    df = (spark.read.schema(schema).options(**TABLE_CSV_OPTIONS).option("multiLine", "true")
-          .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt)
-          .option("emptyValue", _EMPTY_SENTINEL).csv(path))
-    outside_quotes = F.regexp_replace(F.col(corrupt), r'"(?:[^"]|"")*"', "")
-    fields = F.size(F.split(outside_quotes, ",", -1))
-    too_long = F.col(corrupt).isNotNull() & (fields > F.lit(len(columns)))
-    kept = materialize(df.where(~too_long).select(*columns))
-    return _restore_empty(kept)
+    outside_quotes = F.regexp_replace(F.col(corrupt), r'"[^"]*"', "")
+    parts = []
+    for names, files in files_by_header(spark, path).items():
+        df = (spark.read.schema(_strings([*names, corrupt])).options(**TABLE_CSV_OPTIONS)
+              .options(multiLine="true", mode="PERMISSIVE", columnNameOfCorruptRecord=corrupt).csv(files))
+        too_long = F.col(corrupt).isNotNull() & (F.size(F.split(outside_quotes, ",", -1)) > len(names))
+        parts.append(_picked(materialize(df.where(~too_long).drop(corrupt)), columns))
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], _strings(columns)))

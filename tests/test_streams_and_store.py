@@ -43,9 +43,11 @@ def test_upsert_equals_full_recompute_and_is_idempotent(spark, sf01):
     store = tempfile.mkdtemp(prefix="store-test-") + "/store"
     upsert.write_store(cleanse.latest_versions(cleanse.prepare_articles(raw.where(part == 0), archive, cmap)), store)
     for p in (1, 2, 1):
-        upsert.merge_into_store(spark, store, cleanse.prepare_articles(raw.where(part == p), None, cmap))
+        upsert.merge_into_store(cleanse.prepare_articles(raw.where(part == p), None, cmap), store)
     full = article_jobs.cleansed_articles(spark, sf01)
     assert _rows(upsert.cleansed_store(spark, store)) == _rows(full)
+    upsert.compact_store(spark, store, store + "-compact")
+    assert _rows(upsert.cleansed_store(spark, store + "-compact")) == _rows(full)
 
 
 def test_dedup_is_idempotent_and_order_free(spark, sf01):
