@@ -21,7 +21,6 @@ RFC822_PATTERN = (
 ISO8601_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})$"
 
 COMPACT_FORMAT = "yyyyMMddHHmmss"
-SCORED_AT_FORMAT = "MM/dd/yyyy, HH:mm:ss"
 
 
 def feed_time_fields(raw: Column) -> Column:
@@ -70,8 +69,3 @@ def archive_date(raw: Column) -> Column:
     parsed = F.try_to_timestamp(head, F.lit("yyyy-MM-dd"))
     ok = head.rlike(r"^\d{4}-\d{2}-\d{2}$") & parsed.isNotNull()
     return F.when(ok, F.concat(F.date_format(parsed, "yyyyMMdd"), F.lit("000000")))
-
-
-def scored_at(ts: Column | None = None) -> Column:
-    """Scoring stamp ``MM/dd/yyyy, HH:mm:ss`` (session time zone, UTC by default)."""
-    return F.date_format(F.current_timestamp() if ts is None else ts, SCORED_AT_FORMAT)

@@ -32,18 +32,6 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
-def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """An offline topic folder as a stream, from the earliest file on.
-
-    Files already processed are tracked in the query's checkpoint, so a restart
-    continues after the last committed batch.
-    """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Subscribe to a Kafka topic from the earliest offset, tolerating lost offsets."""
     return (spark.readStream.format("kafka")
@@ -63,12 +51,6 @@ def write_topic(messages: DataFrame, path: str, topic: str = DEFAULT_TOPIC) -> s
     return path
 
 
-def write_topic_jsonl(messages: DataFrame, path: str) -> str:
-    """Append message values as JSON lines (one decoded value per line)."""
-    messages.select(F.decode(F.col("value"), "UTF-8").alias("value")).write.mode("append").text(path)
-    return path
-
-
 def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = DEFAULT_TOPIC) -> None:
     """Publish ``key``/``value`` messages to a Kafka topic."""
     (messages.select("key", "value").write.format("kafka")
