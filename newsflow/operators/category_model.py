@@ -71,3 +71,18 @@ def score_texts(model: CategoryModel, docs: DataFrame, text: Column | str = "tex
     vectors = fx.to_vectors(staged.select("id"), weights, model.size)
     scored = models.label_decode(model.classifier.transform(vectors), model.labels, "category")
     return scored.select(F.col("id").alias(id_col), "category")
+
+
+def label_unknown(articles: DataFrame, categories: DataFrame, cleaner: TextCleaner, vectorizer_stop_words) -> DataFrame:
+    """``(id, category, predicted)`` for the ``articles`` whose category is not among ``categories``.
+
+    The model learns from all other articles.  If those share one category, it is
+    predicted; if there are none, NULL is.
+    """
+    known = broadcast_if_small(categories.select("category").distinct())
+    labelled, unknown = (articles.join(known, "category", how) for how in ("left_semi", "left_anti"))
+    seen = labelled.select("category").distinct().limit(2).collect()
+    if len(seen) < 2:
+        return unknown.select("id", "category", F.lit(seen[0].category if seen else None).cast("string").alias("predicted"))
+    model = fit_category_model(labelled, cleaner, vectorizer_stop_words, test_share=0.0).model
+    return join_by_id(unknown.select("id", "category"), score_texts(model, unknown).withColumnRenamed("category", "predicted"))

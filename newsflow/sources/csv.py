@@ -86,7 +86,7 @@ def archive_csv_scan(spark: SparkSession, path: str | Sequence[str], columns: Se
     return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], _strings(columns)))
 
 
-def table_csv_scan(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+def table_csv_scan(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """A CSV table written by :func:`write_csv_snapshot` or by the landing stream."""
     return read_csv_by_header(spark, path, columns, TABLE_CSV_OPTIONS)
 
