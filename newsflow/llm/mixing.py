@@ -4,7 +4,8 @@ Every document of a source is to be taken as often as the source's target is lar
 its size, on average: whole repeats are certain, and the fraction left is a probability.
 The cube method draws them.  It moves the probabilities of a few documents at a time
 along a direction that changes neither the expected number of documents nor that of
-words, until one of them is 0 or 1.  Blocks of a source do this on their own and leave
+words, until one of them is 0 or 1.  A very long document is drawn early, while many small
+ones can make up for it.  Blocks of a source do this on their own and leave
 two documents open each; those of all blocks go on together, and only the last two of a
 source, the landing, are drawn one by one.  So a source misses its targets by less than
 its two last documents, and no task ever holds a whole source.
@@ -59,25 +60,44 @@ def balanced_draw(chances: np.ndarray, rows: np.ndarray, sizes: np.ndarray, rng:
     """The chances after the cube method's flight: 0 or 1 for all but two, or for all with ``land``.
 
     Up to rounding, a flight changes neither the sum of chance times rows nor that of chance
-    times size.
+    times size.  Units come with the largest first.
     """
     p, open_ = chances.astype(float), []
-    draw = iter(rng.random(2 * len(p) + 2))
+    balance = np.stack([rows, sizes]).astype(float)
 
     def move(units: list[int], direction: list[float]) -> list[int]:
         moved = [(i, d) for i, d in zip(units, direction) if d]
         up = min((1 - p[i]) / d if d > 0 else -p[i] / d for i, d in moved)
         down = min(p[i] / d if d > 0 else (p[i] - 1) / d for i, d in moved)
-        step = up if next(draw) * (up + down) < down else -down
+        step = up if rng.random() * (up + down) < down else -down
         for i, d in moved:
             p[i] += step * d
             if min(p[i], 1 - p[i]) < 1e-9:
                 p[i] = round(p[i])
         return [i for i in units if 0 < p[i] < 1]
 
+    def settle(large: int, first: int) -> None:
+        """Move a large unit to 0 or 1, while all from ``first`` on move a little to keep the sums."""
+        while 0 < p[large] < 1:
+            rest = first + np.flatnonzero((p[first:] > 0) & (p[first:] < 1))
+            if len(rest) < 3:
+                return
+            a = balance[:, rest]
+            units = np.append(rest, large)
+            direction = np.append(-a.T @ np.linalg.lstsq(a @ a.T, balance[:, large])[0], 1.0)
+            units, direction = units[direction != 0], direction[direction != 0]
+            room = np.stack([1 - p[units], p[units]])
+            up, down = (np.where(direction > 0, *ends) / abs(direction) for ends in (room, room[::-1]))
+            up, down = up.min(), down.min()
+            now = p[units] + direction * (up if rng.random() * (up + down) < down else -down)
+            p[units] = np.where(np.minimum(now, 1 - now) < 1e-9, now.round(), now)
+
     for i in range(len(p)):
         if 0 < p[i] < 1:
-            open_.append(i)
+            # among small units a large one hardly moves, and would be left for the landing
+            for large in [u for u in open_ if sizes[u] > 2 * sizes[i]]:
+                settle(large, i)
+            open_ = [u for u in [*open_, i] if 0 < p[u] < 1]
         if len(open_) == 3:
             (m, n, o), (a, b, c) = rows[open_].astype(float), sizes[open_].astype(float)
             across = [n * c - o * b, o * a - m * c, m * b - n * a]  # orthogonal to the rows and to the sizes

@@ -32,6 +32,16 @@ def test_flight_keeps_both_totals():
         assert set(landed) <= {0.0, 1.0} and abs(landed.sum() - 150) <= 2
 
 
+def test_a_few_very_long_documents_leave_the_totals_right():
+    rng = np.random.default_rng(1)
+    sizes = np.sort(np.concatenate([rng.integers(1, 200, 1_000), [20_000, 9_000, 8_000, 4_000]]))[::-1]
+    draws = [balanced_draw(np.full(len(sizes), 0.6), np.ones(len(sizes)), sizes, np.random.default_rng(s), land=True)
+             for s in range(300)]
+    assert max(abs(d @ sizes - 0.6 * sizes.sum()) for d in draws) < 200  # one ordinary document
+    assert max(abs(d.sum() - 0.6 * len(sizes)) for d in draws) < 3
+    assert np.abs(np.mean(draws, axis=0)[:4] - 0.6).max() < 0.12  # long ones are drawn as often as others
+
+
 def test_each_document_is_drawn_at_its_rate():
     draws = [balanced_draw(np.full(9, 0.4), np.ones(9), np.arange(1, 10), np.random.default_rng(s), land=True) for s in range(3000)]
     assert np.abs(np.mean(draws, axis=0) - 0.4).max() < 0.05
