@@ -1,4 +1,5 @@
 from collections import defaultdict
+from xml.etree import ElementTree
 
 import pytest
 
@@ -6,6 +7,14 @@ from newsflow.catalog import read_table
 from newsflow.plans import feeds as jobs
 
 
+def is_feed(body: str | None) -> bool:
+    try:
+        root = ElementTree.fromstring((body or "").removeprefix("\ufeff").encode())
+    except ElementTree.ParseError:
+        return False
+    return root.tag in ("rss", "{http://www.w3.org/2005/Atom}feed")
+
+
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_aggregates_follow_entries(spark, request, which):
     base = request.getfixturevalue(which)
@@ -29,15 +38,14 @@ def test_aggregates_follow_entries(spark, request, which):
     health = {r.feed_id: r for r in jobs.feed_health(spark, base).collect()}
     registry = read_table(spark, base, "feed_registry").collect()
     assert set(health) == {r.feed_id for r in registry}
-    ok_fetches = {e.fetch_id for e in entries}
     for feed_id, r in health.items():
         fetches = [d for d in docs.values() if d.feed_id == feed_id]
         assert r.fetches == len(fetches)
         assert r.failed == sum(1 for d in fetches if d.fetch_id in broken)
         assert r.entries == sum(1 for e in entries if e.feed_id == feed_id)
         assert r.distinct_ids == len({e.id for e in entries if e.feed_id == feed_id})
-        oks = [d.fetched_at for d in fetches if d.fetch_id in ok_fetches]
-        assert r.last_ok_at == (max(oks) if oks else None) or r.ok > len(oks)
+        oks = [d.fetched_at for d in fetches if is_feed(d.body)]
+        assert (r.ok, r.last_ok_at) == (len(oks), max(oks, default=None))
 
     # feed_times: one row per distinct raw date.
     times = {r.raw: r.n for r in jobs.feed_times(spark, base).collect()}
