@@ -5,10 +5,10 @@ its size, on average: whole repeats are certain, and the fraction left is a prob
 The cube method draws them.  It moves the probabilities of a few documents at a time
 along a direction that changes neither the expected number of documents nor that of
 words, until one of them is 0 or 1.  A very long document is drawn early, while many small
-ones can make up for it.  Blocks of a source do this on their own and leave
-two documents open each; those of all blocks go on together, and only the last two of a
-source, the landing, are drawn one by one.  So a source misses its targets by less than
-its two last documents, and no task ever holds a whole source.
+ones can make up for it.  Blocks of a source do this on their own and leave two documents
+open each; those of all blocks go on together, and only the last two of a source, the
+landing, are drawn one by one.  So a source misses its targets by less than its two last
+documents, and no task ever holds a whole source.
 """
 
 from __future__ import annotations
