@@ -1,7 +1,7 @@
 """Recognising licence texts by the digest of their canonical form.
 
 Two texts are the same licence if they differ only in case, punctuation, white space,
-copyright lines and equivalent spellings.  All of that is normalised away, and the digest
+copyright statements, a title and equivalent spellings.  All of that is normalised away, and the digest
 of what is left is looked up among those of the known licences.  Whole documents are
 looked up, and each line as a text of its own, since documents often carry a licence
 notice on a line.
@@ -29,32 +29,68 @@ NOTICES = {
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
 }
 
+# What stands between a licence's terms and its appendix.
+END = "END OF TERMS AND CONDITIONS"
+
 # Spellings that mean the same, in lower case and without punctuation; the second is canonical.
 SPELLINGS = {
     "licence": "license", "sub license": "sublicense", "non infringement": "noninfringement",
     "merchantibility": "merchantability", "acknowledgement": "acknowledgment", "favour": "favor",
     "organisation": "organization", "whilst": "while", "wilful": "willful", "per cent": "percent",
+    "and or distribute": "and distribute", "1 redistributions": "redistributions", "2 redistributions": "redistributions",
+    "3 neither": "neither", "http ": "https ",
 }
 
-# A line that states who holds the copyright: it has the sign or a year, which licence terms do not.
-COPYRIGHT_LINE = r"(?im)^.*?(?:©|\(c\)|copyright\s+\d{4}).*$|^\s*all rights reserved\W*$"
+# Words with which licences go on after a copyright statement, if both are on one line.
+OPENINGS = ["permission is hereby granted", "permission to use", "redistribution and use", "everyone is permitted",
+            "licensed under", "released under", "this program is free software", "this library is free software",
+            "this work is licensed", "permission is granted", "gnomovision comes with", "this program comes with",
+            "all rights reserved"]
+
+# Who holds the copyright: a sign or a year follows the word, or a year the sign, which licence terms do not have.
+COPYRIGHT = (r"(?im)(?:\b(?:portions|parts|original work|modified work)\s+)?"
+             r"(?:\bcopyright:?\s*(?:©|\(c\)|\d{4}|[\[{<]y)|©|\(c\)\s*(?:copyright|\d{4}))"
+             rf".*?(?=$|\b(?:{'|'.join(OPENINGS)}))|\ball rights reserved\b")
+
+# Where the Free Software Foundation has been.
+ADDRESS = r"(?i)\b(?:51 franklin|59 temple|675 mass)\b[\s\S]{1,80}?\busa\b|<?https?://(?:www\.)?fsf\.org/?>?"
+
+# A title that some copies of a short licence have; longer licences always have theirs.
+TITLE = (r"(?m)^ *(?:the )?(?:mit|expat|isc|(?:bsd )?(?:[023]|zero|two|three) clause(?: bsd)?(?: new or revised| simplified)?"
+         r"|(?:(?:new|modified|revised|simplified) )?bsd) licen[cs]e(?: mit| expat| isc| 0bsd)?(?: |$)")
+
+# Places where a licence names its holder, and what stands there instead.
+HOLDERS = {
+    r"\bneither\s+the\s+names?\s+of\s[\s\S]{1,100}?\snor\s+the\s+names\s+of\b": "neither the name of the holder nor the names of",
+    r"\bsoftware\s+is\s+provided\s+by\s[\s\S]{1,100}?\sas\s+is\b": "software is provided by the holder as is",
+    r"\bevent\s+shall\s[\s\S]{1,100}?\sbe\s+liable\s+for\s+any\s+direct\b": "event shall the holder be liable for any direct",
+}
 
 
 def canonical_lines(text: Column) -> Column:
     """``text`` with every line in canonical form; lines stay apart."""
-    text = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, ""))
-    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
+    text = F.lower(F.regexp_replace(F.regexp_replace(text, COPYRIGHT, ""), ADDRESS, ""))
+    text = F.regexp_replace(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "), TITLE, "")
+    text = reduce(lambda t, h: F.regexp_replace(t, *h), HOLDERS.items(), text)
+    return _spelled(text)
+
+
+def _spelled(text: Column) -> Column:
     return reduce(lambda t, s: F.replace(t, F.lit(s[0]), F.lit(s[1])), SPELLINGS.items(), text)
 
 
 def whole_text(lines: Column) -> Column:
-    """Canonical lines as one text."""
-    return F.trim(F.regexp_replace(lines, r"\s+", " "))
+    """Canonical lines as one text; spellings may have been split between lines."""
+    return F.trim(_spelled(F.regexp_replace(lines, r"\s+", " ")))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``(licence, text)``: the notices above and the full texts in the folder ``licences``."""
+    """``(licence, text)``: the notices above and the full texts in the folder ``licences``.
+
+    Texts with an appendix on how to apply them are also known without it.
+    """
     full = [(p.stem, p.read_text()) for p in sorted((Path(__file__).parent / "licences").glob("*.txt"))]
+    full += [(name, text[:text.index(END) + len(END)]) for name, text in full if END in text]
     return spark.createDataFrame([(k, t) for k, texts in NOTICES.items() for t in texts] + full,
                                  "licence string, text string")
 
