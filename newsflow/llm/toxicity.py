@@ -1,7 +1,8 @@
 """Scoring texts for toxicity with a lexicon learned from labelled documents.
 
 The lexicon holds words, and beginnings of words, that toxic documents use far more than
-others.  A Levenshtein automaton over the lexicon's trie also finds misspelled ones.  Every
+others.  A Levenshtein automaton over the lexicon's trie also finds misspelled ones, unless
+the corpus uses them so often that they must be words of their own.  Every
 hit is judged in its context: terms inside quotation marks are reported, not said, and
 count apart; terms close together count as an attack.  A logistic regression on these
 context scores gives the final score.  Only the text is looked at.
@@ -54,6 +55,10 @@ REMEMBERED = 500_000
 # What an edit leaves of a term's weight.
 EDIT_FACTOR = 0.5
 
+# A misspelling is rarer than its term: it is in this share of the term's documents at most, or in so few.
+MISSPELLED_SHARE = 0.1
+MISSPELLED_DOCUMENTS = 2
+
 N_FEATURES = 5
 
 
@@ -113,6 +118,33 @@ def learn_lexicon(training: DataFrame) -> dict[str, float]:
     return lexicon
 
 
+def ordinary_words(docs: DataFrame, lexicon: dict[str, float]) -> frozenset[str]:
+    """Words near a term that are too common in ``docs`` to be its misspellings, such as 'lower' for 'loser'."""
+    terms = list(lexicon)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton, known, documents = TermAutomaton(terms), {}, Counter()
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                words = set(WORD.findall((text or "").lower()))
+                if len(known) > REMEMBERED:
+                    known = {}
+                new = words.difference(known)
+                known.update(zip(new, map(automaton.match, new)))
+                # a term as written counts under the empty word
+                documents.update({(m[1], w if m[0] else "") for w in words if (m := known[w])})
+        yield pa.RecordBatch.from_pydict({
+            "term": pa.array([t for t, _ in documents], pa.int32()), "word": pa.array([w for _, w in documents], pa.string()),
+            "documents": pa.array(list(documents.values()), pa.int64())})
+
+    counted = materialize(docs.select(F.col("text").cast("string")).mapInArrow(count, "term int, word string, documents long")
+                          .groupBy("term", "word").agg(F.sum("documents").alias("documents")))
+    written = counted.where("word = ''").select("term", F.col("documents").alias("written"))
+    most = F.greatest(F.lit(MISSPELLED_DOCUMENTS), F.coalesce("written", F.lit(0)) * MISSPELLED_SHARE)
+    common = counted.where("word != ''").join(F.broadcast(written), "term", "left").where(F.col("documents") > most)
+    return frozenset(r["word"] for r in common.select("word").collect())
+
+
 def context_features(text: str, hits: list[tuple[int, float, int]]) -> list[float]:
     """What the hits ``(word number, weight, edits)`` say together; a text without hits has zeros.
 
@@ -144,6 +176,7 @@ class ToxicityModel:
     lexicon: dict[str, float]
     coefficients: list[float]
     intercept: float
+    ordinary: frozenset[str] = frozenset()
 
     def score(self, features: Column) -> Column:
         """The probability that a text is toxic, from its context features."""
@@ -153,8 +186,8 @@ class ToxicityModel:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-total))
 
 
-def with_features(docs: DataFrame, lexicon: dict[str, float], *keep: str) -> DataFrame:
-    """The columns ``keep`` and ``features`` of every row's text."""
+def with_features(docs: DataFrame, lexicon: dict[str, float], *keep: str, ordinary: frozenset[str] = frozenset()) -> DataFrame:
+    """The columns ``keep`` and ``features`` of every row's text; words in ``ordinary`` are no misspellings."""
     terms, weights = list(lexicon), list(lexicon.values())
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +201,7 @@ def with_features(docs: DataFrame, lexicon: dict[str, float], *keep: str) -> Dat
                     known = {}
                 new = set(words).difference(known)
                 known.update(zip(new, map(automaton.match, new)))
-                found = {w for w in set(words) if known[w]}
+                found = {w for w in set(words) if known[w] and not (known[w][0] and w in ordinary)}
                 if found:
                     hits = [(i, weights[known[w][1]], known[w][0]) for i, w in enumerate(words) if w in found]
                 features.append(context_features(text, hits) if hits else [0.0] * N_FEATURES)
@@ -194,10 +227,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         share = min(max(float(max(seen, default=0)), 1e-3), 1 - 1e-3)
         return ToxicityModel({}, [], math.log(share / (1 - share)))
     lexicon = learn_lexicon(training)
-    rows = with_features(training, lexicon, "toxic").select(
+    ordinary = ordinary_words(docs, lexicon)
+    rows = with_features(training, lexicon, "toxic", ordinary=ordinary).select(
         F.col("toxic").cast("double").alias("label"), array_to_vector("features").alias("features"))
     fitted = LogisticRegression(regParam=1e-3, maxIter=50).fit(materialize(rows.coalesce(8)))
-    return ToxicityModel(lexicon, [float(c) for c in fitted.coefficients], float(fitted.intercept))
+    return ToxicityModel(lexicon, [float(c) for c in fitted.coefficients], float(fitted.intercept), ordinary)
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -208,7 +242,7 @@ def is_held_out(doc_id: Column) -> Column:
 def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
     """``docs`` without the rows that score ``limit`` or more; NULL and empty texts score like any clean one."""
     rows = docs.select("text", packed(docs, "text").alias("row"))
-    scored = with_features(rows.withColumn("body", F.col("text")), model.lexicon, "row", "body")
+    scored = with_features(rows.withColumn("body", F.col("text")), model.lexicon, "row", "body", ordinary=model.ordinary)
     return scored.where(model.score(F.col("features")) < limit).select(*unpacked("row", docs.columns, text=F.col("body")))
 
 
@@ -217,6 +251,6 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     docs, labels = (read_table(spark, base_dir, t) for t in ("documents", "labels"))
     model = fit_toxicity(docs, labels.where(~is_held_out(F.col("doc_id"))))
     score = model.score(F.col("features"))
-    return with_features(docs, model.lexicon, "doc_id").select(
+    return with_features(docs, model.lexicon, "doc_id", ordinary=model.ordinary).select(
         "doc_id", F.coalesce(is_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), score.alias("score"),
         (score >= 0.5).cast("int").alias("predicted"))

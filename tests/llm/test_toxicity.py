@@ -83,6 +83,19 @@ def test_labels_of_held_out_documents_are_not_used(spark, tmp_path):
     assert scores[0] == scores[1]
 
 
+def test_common_words_near_a_term_are_no_misspellings(spark):
+    rng, texts, toxic = random.Random(4), {}, {}
+    for i in range(600):
+        words, toxic[i] = prose(rng, 50), int(i % 4 == 0)
+        words[20] = rng.choice(["loser", "clown", "idiot"]) if toxic[i] else words[20]
+        texts[i] = " ".join(words)
+    clean = {i: " ".join(prose(rng, 49) + [rng.choice(["lower", "lover", "crown", "idiom"])]) for i in range(1000, 1200)}
+    docs = documents(spark, texts | clean | {2000: " ".join(prose(rng, 49) + ["looser"])})
+    model = fit_toxicity(docs, spark.createDataFrame(list(toxic.items()), "doc_id long, toxic int"))
+    kept = {r.doc_id for r in drop_toxic(docs, model).collect()}
+    assert set(clean) <= kept and 2000 not in kept and not kept & {i for i in toxic if toxic[i]}
+
+
 def test_quoted_terms_count_apart():
     said = context_features("you grimpous fool", [(1, 2.0, 0)])
     quoted = context_features('he wrote "grimpous" once', [(2, 2.0, 0)])
