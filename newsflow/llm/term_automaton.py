@@ -23,7 +23,7 @@ class TermAutomaton:
 
     def __init__(self, terms: list[str]):
         self.children: list[dict[str, int]] = [{}]
-        self.ends: list[tuple[int, bool, int] | None] = [None]  # term, whole word, allowed edits
+        self.ends: list[list[tuple[int, bool, int]]] = [[]]  # term, whole word, allowed edits
         self.most_edits = [0]  # of any term at or below the node
         for number, term in enumerate(terms):
             letters, whole = term.removesuffix(WHOLE), term.endswith(WHOLE)
@@ -32,12 +32,11 @@ class TermAutomaton:
                 if letter not in self.children[node]:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
-                    self.ends.append(None)
+                    self.ends.append([])
                     self.most_edits.append(0)
                 node = self.children[node][letter]
                 self.most_edits[node] = max(self.most_edits[node], edits)
-            if self.ends[node] is None or not whole:
-                self.ends[node] = (number, whole, edits)
+            self.ends[node].append((number, whole, edits))
         self.states: dict[frozenset, int] = {}
         self.members: list[dict[int, int]] = []
         self.next: list[dict[str, int]] = []
@@ -61,7 +60,7 @@ class TermAutomaton:
             self.states[key] = len(self.members)
             self.members.append(nodes)
             self.next.append({})
-            ends = [(edits, end) for node, edits in nodes.items() if (end := self.ends[node]) and edits <= end[2]]
+            ends = [(edits, end) for node, edits in nodes.items() for end in self.ends[node] if edits <= end[2]]
             best = [min(((edits, end[0]) for edits, end in ends if end[1] == whole), default=None)
                     for whole in (False, True)]
             self.found.append((best[0], best[1]))

@@ -33,12 +33,10 @@ TRAINING_ROWS = 20_000
 
 # Terms in the lexicon, and those that are considered for it.
 LEXICON_TERMS = 200
-CANDIDATE_TERMS = 20_000
+CANDIDATE_TERMS = 500_000
 
-# Toxic documents that must hold a term, in number and as a share of all; words of a few
-# near copies are no terms.
+# Different toxic texts that must hold a term.
 LEAST_SUPPORT = 5
-LEAST_SHARE = 0.02
 
 # Letters in the beginnings of words that can be terms.
 STEM_LETTERS = range(4, 11)
@@ -92,10 +90,11 @@ def _term_counts(docs: DataFrame, wanted: frozenset | None = None) -> DataFrame:
 def learn_lexicon(training: DataFrame) -> dict[str, float]:
     """Terms with the logarithm of how much more often toxic documents use them.
 
-    Of terms that begin with each other, the one that tells most stays.
+    Equal texts count once.  Of terms that begin with each other, the one that tells most
+    stays, and beside a beginning its whole words, which allow more edits.
     """
-    support = max(LEAST_SUPPORT, math.ceil(LEAST_SHARE * training.where("toxic = 1").count()))
-    common = (_term_counts(training.where("toxic = 1")).where(F.col("documents") >= support)
+    training = materialize(training.distinct())
+    common = (_term_counts(training.where("toxic = 1")).where(F.col("documents") >= LEAST_SUPPORT)
               .orderBy(F.desc("documents"), "term").limit(CANDIDATE_TERMS))
     candidates = {r["term"]: r["words"] for r in common.collect()}
     clean = {r["term"]: r["words"] for r in
@@ -115,7 +114,8 @@ def learn_lexicon(training: DataFrame) -> dict[str, float]:
         if len(lexicon) < LEXICON_TERMS and not any(
                 stem.startswith(k.removesuffix(WHOLE)) or k.startswith(stem) for k in lexicon):
             lexicon[term] = weight
-    return lexicon
+    beginnings = tuple(k for k in lexicon if not k.endswith(WHOLE))
+    return lexicon | {t: w for *_, t, w in found if t.endswith(WHOLE) and t.startswith(beginnings)}
 
 
 def ordinary_words(docs: DataFrame, lexicon: dict[str, float]) -> frozenset[str]:

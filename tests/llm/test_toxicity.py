@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsflow.llm.term_automaton import WHOLE, TermAutomaton, allowed_edits
-from newsflow.llm.toxicity import context_features, drop_toxic, fit_toxicity, is_held_out, toxicity_scores, with_features
+from newsflow.llm.toxicity import context_features, drop_toxic, fit_toxicity, is_held_out, learn_lexicon, toxicity_scores, with_features
 from tests.llm.tables import documents, odd_documents, prose
 
 # Insults made up for the tests.
@@ -96,6 +96,20 @@ def test_common_words_near_a_term_are_no_misspellings(spark):
     assert set(clean) <= kept and 2000 not in kept and not kept & {i for i in toxic if toxic[i]}
 
 
+def test_rare_terms_and_whole_words_beside_their_beginnings(spark):
+    rng, rows = random.Random(6), []
+    for i in range(4800):
+        words = prose(rng, 30)
+        if i < 1200:
+            words[10] = "vexwart" if i < 15 else rng.choice(["idiot", "idiots"])
+        rows.append((" ".join(words), int(i < 1200)))
+    rows += [(" ".join(prose(rng, 30) + ["copied"]), 1)] * 50
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    automaton = TermAutomaton(list(lexicon))
+    assert automaton.match("vexwart") and automaton.match("idoit") is None and automaton.match("idiott") and automaton.match("idot")
+    assert automaton.match("copied") is None
+
+
 def test_quoted_terms_count_apart():
     said = context_features("you grimpous fool", [(1, 2.0, 0)])
     quoted = context_features('he wrote "grimpous" once', [(2, 2.0, 0)])
