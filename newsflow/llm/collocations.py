@@ -147,10 +147,14 @@ def count_phrases(docs: DataFrame, size: int, marks: np.ndarray | None = None) -
 
 
 def _kth(rows: DataFrame, k: int, *order: str) -> DataFrame:
-    """Per language, the values of ``order`` at place ``k`` from the top, or the lowest, and how many rows of those ``k`` there are."""
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(*[F.desc(c) for c in order]))
-    top = rows.select("lang", *order).withColumn("place", place).where(F.col("place") <= k)
-    return top.groupBy("lang").agg(F.min(F.struct(*order)).alias("lowest"), F.count("*").alias("found"))
+    """Per language, the values of ``order`` at place ``k`` from the top, or the lowest, and how many rows of those ``k`` there are.
+
+    Rows are counted by their values first, so a task sees each value of a language once.
+    """
+    counts = rows.groupBy("lang", *order).count()
+    down = Window.partitionBy("lang").orderBy(*[F.desc(c) for c in order])
+    top = counts.withColumn("place", F.sum("count").over(down)).where(F.col("place") - F.col("count") < k)
+    return top.groupBy("lang").agg(F.min(F.struct(*order)).alias("lowest"), F.least(F.sum("count"), F.lit(k)).alias("found"))
 
 
 def _scored_pairs(docs: DataFrame, words: DataFrame, least: int) -> DataFrame:
@@ -223,8 +227,11 @@ def top_phrases(docs: DataFrame, top: int = TOP, least: int = LEAST) -> DataFram
     spelled = broadcast_if_small(spelled).join(text, ["lang", "h"]).groupBy(
         "lang", "h1", "h2", "h3", "a", "l", "r", "score").agg(phrase.alias("phrase"))
     sizes = every_word.groupBy("lang").agg(F.sum("a").alias("n"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    return spelled.withColumn("rank", place.cast("long")).where(F.col("rank") <= top).join(broadcast_if_small(sizes), "lang").select(
+    ranked = spelled.withColumn("part", F.spark_partition_id())
+    for within in (["lang", "part"], ["lang"]):  # of many equal scores, each part passes on its first
+        place = F.row_number().over(Window.partitionBy(*within).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+        ranked = ranked.withColumn("rank", place.cast("long")).where(F.col("rank") <= top)
+    return ranked.join(broadcast_if_small(sizes), "lang").select(
         "lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
