@@ -24,8 +24,10 @@ WELL_FORMED_SCHEMA = "_corrupt_record string"
 XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
                "ignoreSurroundingSpaces": "false"}
 
-# Leading byte-order mark, XML declaration, comments, doctype and white space before the root element.
-_PROLOG = r"^\x{FEFF}?(?:\s|<\?[^>]*\?>|<!--(?:[^-]|-[^-])*-->|<!DOCTYPE[^>]*>)*"
+# Leading byte-order mark, XML declaration, comments, doctype and white space before the root
+# element.  Repetition is possessive or reluctant throughout: the expression engine recurses for
+# every character or part of a repeated choice otherwise, and a long prolog exhausts its stack.
+_PROLOG = r"^\x{FEFF}?(?:\s++|<\?(?s:.*?)\?>|<!--(?s:.*?)-->|<!DOCTYPE[^>]*+>)*+"
 ROOT_PATTERN = _PROLOG + r"<([A-Za-z_][A-Za-z0-9_.:-]*)"
 
 HTTP_ERROR, NO_BODY, NOT_XML, NOT_FEED = "http_error", "no_body", "not_xml", "not_feed"
