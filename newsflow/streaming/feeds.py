@@ -1,4 +1,4 @@
-"""Polling fetched feed documents into the article topic."""
+"""Fetching feeds as polls are scheduled, and sending their articles to the topic."""
 
 from __future__ import annotations
 
@@ -21,3 +21,9 @@ def start_poll_to_topic(fetches: DataFrame, registry: DataFrame, topic_dir: str,
     return (feed_messages(fetches, registry).writeStream.outputMode("append").format("parquet")
             .option("checkpointLocation", checkpoint_dir).trigger(**(trigger or DEFAULT_TRIGGER))
             .start(topic_dir))
+
+
+def start_fetch(polls: DataFrame, docs_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the documents that a ``feed_polls`` stream fetches to a Parquet folder."""
+    return (polls.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint_dir)
+            .trigger(**(trigger or DEFAULT_TRIGGER)).start(docs_dir))

@@ -1,9 +1,11 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from newsflow.operators.feeds import feed_parse
 from newsflow.sources.csv import tolerant_csv_scan
-from newsflow.sources.feeds import feed_scan, read_saved_feeds
+from newsflow.sources.feeds import FeedPolls, read_saved_feeds, schedule_polls
 
 
 def test_tolerant_scan_drops_only_long_rows(spark):
@@ -28,11 +30,13 @@ def test_feed_scan_fetches_file_urls(spark):
         f.write(rss)
     registry = spark.createDataFrame([(1, "world", "file://" + path, True), (2, "sport", "file:///nonexistent.xml", True)],
                                      "feed_id long, category string, url string, active boolean")
-    fetched = {r.feed_id: r for r in feed_scan(registry, partitions=2).collect()}
+    polls = tempfile.mkdtemp(prefix="polls-")
+    schedule_polls(registry.withColumn("fetch_id", F.col("feed_id")).drop("category"), registry, polls)
+    spark.dataSource.register(FeedPolls)
+    docs = spark.read.format("feed_polls").load(polls)
+    fetched = {r.feed_id: r for r in docs.collect()}
     assert fetched[1].body == rss and fetched[1].http_status == 200
     assert fetched[2].http_status is None and fetched[2].body is None
-    from pyspark.sql import functions as F
-    docs = feed_scan(registry).withColumn("fetch_id", F.col("feed_id"))
     entries = feed_parse(docs.where("feed_id = 1"), registry).collect()
     assert len(entries) == 1 and entries[0].published_time == "20210111010203"
     saved = read_saved_feeds(spark, folder).collect()
