@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsflow.catalog import read_table
+from newsflow.functions.terms import term_tokens
 from newsflow.operators import features as fx
 from newsflow.operators.cleanse import labelled_text
 from newsflow.operators.lineage import materialize
@@ -13,7 +16,7 @@ from newsflow.operators.lookup import join_by_id
 from newsflow.operators import sampling
 from newsflow.operators.text import VECTORIZER_LIST, stop_list
 from newsflow.plans.articles import CLEANSED_ARTICLES_SQL, cleansed_articles
-from newsflow.plans.text import article_text_features
+from newsflow.plans.text import article_text_features, cleaner_for
 
 # Minimum document frequency of an n-gram term in model selection.
 NGRAM_MIN_DF = 5
@@ -24,6 +27,12 @@ def vectorizer_stop_words(spark: SparkSession, base_dir: str) -> list[str]:
     return stop_list(read_table(spark, base_dir, "stop_words"), [VECTORIZER_LIST])
 
 
+def model_terms(spark: SparkSession, base_dir: str) -> Callable[[Column], Column]:
+    """The terms that the production vectoriser finds in a raw text, as a function of its column."""
+    cleaner, stop_words = cleaner_for(spark, base_dir, lexicon=False), vectorizer_stop_words(spark, base_dir)
+    return lambda text: term_tokens(cleaner.clean(text), stop_words)
+
+
 def labelled_articles(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(id, category, text)`` of cleansed articles with text, one row per id."""
     return labelled_text(cleansed_articles(spark, base_dir))
