@@ -148,6 +148,13 @@ def broken_feed_docs(feed_docs: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def fetch_results(feed_docs: DataFrame) -> DataFrame:
+    """``(fetch_id, feed_id, fetched_at, failed)``: whether each fetch is among the broken ones."""
+    parsed = parse_documents(feed_docs.select("fetch_id", "feed_id", "fetched_at", "http_status", "body"))
+    reason = _reason(F.col("http_status"), F.col("body"), F.col("_root"), F.col("_well_formed"))
+    return parsed.select("fetch_id", "feed_id", "fetched_at", reason.isNotNull().alias("failed"))
+
+
 def distinct_feed_articles(entries: DataFrame) -> DataFrame:
     """One row per article id: the entry of the latest fetch, with poll counts and first/last sighting."""
     pick = F.struct(F.col("fetched_at"), F.col("fetch_id"), (-F.col("entry_pos")).alias("neg_pos"),
