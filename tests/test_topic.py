@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from newsflow.catalog import read_table
 from newsflow.operators.ordering import max_before
 from newsflow.plans import topic as jobs
 from tests.oracle import assert_same_rows
@@ -38,3 +39,17 @@ def test_invalid_values_are_flagged(spark):
     assert [r.valid for r in rows] == [True] + [False] * 6
     assert rows[0].published_time == "20241231"
     assert all(r.id is None for r in rows[1:])
+
+
+def test_articles_of_any_period_are_counted_from_stored_summaries(spark, sf01, tmp_path):
+    messages = read_table(spark, sf01, "topic_messages")
+    for part in (0, 1, 1):  # summaries of two arrivals, the second stored twice
+        jobs.store_monthly_sketches(messages.where(messages["offset"] % 2 == part), f"{tmp_path}/months")
+    ids = {}
+    for r in jobs.decode_messages(spark, sf01).where("id is not null").collect():
+        ids.setdefault(f"{r.timestamp:%Y-%m}", set()).add(r.id)
+    got = {(r.from_month, r.to_month): r.estimate for r in jobs.distinct_by_period(spark.read.parquet(f"{tmp_path}/months")).collect()}
+    assert set(got) == {(a, b) for a in ids for b in ids if a <= b}
+    for (a, b), estimate in got.items():
+        exact = len(set().union(*(i for month, i in ids.items() if a <= month <= b)))
+        assert abs(estimate - exact) <= 0.05 * exact
