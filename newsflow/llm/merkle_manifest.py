@@ -25,7 +25,7 @@ RUN, LEVELS = 3, 4
 STRETCH = RUN ** LEVELS
 
 # Rows of the stored tree, about 8 kB each, that are sent whole to every executor.
-BROADCAST_ROWS = 4096
+BROADCAST_ROWS = 1024
 
 # The number of the tree that holds the roots of all others.
 TOP = -1
