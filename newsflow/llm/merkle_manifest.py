@@ -24,9 +24,6 @@ from newsflow.operators.ranking import dense_index, rank_within
 RUN, LEVELS = 3, 4
 STRETCH = RUN ** LEVELS
 
-# Rows of the stored tree, about 8 kB each, that are sent whole to every executor.
-BROADCAST_ROWS = 1024
-
 # The number of the tree that holds the roots of all others.
 TOP = -1
 
@@ -122,7 +119,7 @@ def verify_rows(rows: DataFrame, group: str, order: str, recorded: Column, found
     nodes = below.withColumn("up", F.coalesce("up", joint)).union(above).drop("top")
     climbed = spark.sql(
         CLIMB_SQL, leaves=placed.select(F.col("tree").alias("leaf_tree"), F.col("number").alias("leaf_number"), "id", "leaf", "found"),
-        nodes=broadcast_if_small(nodes, BROADCAST_ROWS), run=RUN, stretch=STRETCH)
+        nodes=nodes, run=RUN, stretch=STRETCH)
     way = F.array_sort(F.collect_list(F.when(F.col("siblings").isNotNull(), F.struct("step", F.hex("siblings").alias("siblings")))))
     proven = climbed.groupBy(F.col("leaf_tree").alias("tree"), "leaf_number").agg(
         F.max("id").alias(order), F.max("leaf").alias("leaf"), F.max_by("digest", "step").alias("folded_root"),
