@@ -54,16 +54,37 @@ def read_csv_by_header(spark: SparkSession, path: str | Sequence[str], columns:
     return df.select(*[F.col(f"`{c}`") for c in columns])
 
 
+# Files whose first lines are read at once.
+HEADER_THREADS = 32
+
+
+def _first_line(spark: SparkSession, file: str) -> str | None:
+    """The first line of a text file, compressed or not; nothing after it is fetched but the rest of a buffer."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(file)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+    stream = path.getFileSystem(conf).open(path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
+
+
 def files_by_header(spark: SparkSession, path: str | Sequence[str]) -> dict[tuple[str, ...], list[str]]:
-    """The CSV files under ``path``, grouped by the column names in their first line."""
+    """The CSV files under ``path``, grouped by the column names in their first line.
+
+    First lines are read through the file system, as folders are listed, so that no Spark job
+    is needed for a file.
+    """
     files = [unquote(f) for f in spark.read.text(path).inputFiles()]
 
     def header(file: str) -> tuple[str, ...]:
-        line = spark.read.text(file).first()  # reads no more than the file's beginning
-        return tuple(next(csv.reader([line.value.removeprefix("\ufeff")]))) if line and line.value else ()
+        line = _first_line(spark, file)
+        return tuple(next(csv.reader([line.removeprefix("\ufeff")]))) if line else ()
 
     groups: dict[tuple[str, ...], list[str]] = {}
-    with ThreadPoolExecutor(8) as pool:
+    with ThreadPoolExecutor(HEADER_THREADS) as pool:
         for file, names in zip(files, pool.map(header, files)):
             groups.setdefault(names, []).append(file)
     groups.pop((), None)

@@ -1,10 +1,11 @@
+import gzip
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from newsflow.operators.feeds import feed_parse
-from newsflow.sources.csv import tolerant_csv_scan
+from newsflow.sources.csv import archive_csv_scan, tolerant_csv_scan
 from newsflow.sources.feeds import FeedPolls, read_saved_feeds, schedule_polls
 
 
@@ -41,3 +42,23 @@ def test_feed_scan_fetches_file_urls(spark):
     assert len(entries) == 1 and entries[0].published_time == "20210111010203"
     saved = read_saved_feeds(spark, folder).collect()
     assert saved[0].body == rss
+
+
+def test_more_files_need_no_more_jobs(spark, tmp_path):
+    jobs = {}
+    for n in (10, 400):
+        folder = tmp_path / f"files{n}"
+        folder.mkdir()
+        for i in range(n):
+            names, values = (("id", "text"), (i, "a b")) if i % 2 else (("text", "id"), ("a b", i))
+            line = f"{names[0]},{names[1]}\n{values[0]},{values[1]}\n".encode()
+            if i % 3:
+                (folder / f"part {i}.csv").write_bytes(line)
+            else:
+                (folder / f"part {i}.csv.gz").write_bytes(gzip.compress(line))
+        spark.sparkContext.setJobGroup(f"scan{n}", "scan")
+        rows = archive_csv_scan(spark, str(folder), ["id", "text"]).collect()
+        assert sorted((int(r.id), r.text) for r in rows) == [(i, "a b") for i in range(n)]
+        jobs[n] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"scan{n}"))
+        spark.sparkContext.setJobGroup("", "")
+    assert jobs[400] <= jobs[10] + 3  # the files are listed in jobs of their own
