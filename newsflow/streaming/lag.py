@@ -32,6 +32,30 @@ def _stretch(offset: Column) -> Column:
     return F.floor(offset / STRETCH)
 
 
+def _taken(batches: DataFrame) -> DataFrame:
+    """The landing log's batches that took offsets, once for each stretch that they touch."""
+    return batches.distinct().where(F.col("end_offset") > F.col("start_offset")).withColumn(
+        "stretch", F.explode(F.sequence(_stretch(F.col("start_offset")), _stretch(F.col("end_offset") - 1))))
+
+
+def landing_gaps(messages: DataFrame, batches: DataFrame) -> DataFrame:
+    """``(topic, partition, first_offset, last_offset, messages, times_landed)``: runs of messages that landed never or repeatedly.
+
+    A run holds neighbouring messages that landed equally often; offsets without a message
+    don't interrupt it.  Copies of a message or of a log row count once.
+    """
+    sent = messages.select(*MESSAGE_KEY).distinct().withColumn("stretch", _stretch(F.col("offset")))
+    inside = (F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end_offset"))
+    landed = sent.join(_taken(batches), ["topic", "partition", "stretch"]).where(inside).groupBy(*MESSAGE_KEY).agg(F.count("*").alias("times_landed"))
+    times = sent.drop("stretch").join(landed, list(MESSAGE_KEY), "left").fillna(0, ["times_landed"])
+    # within a run, a message's place among all and its place among those that landed as often grow alike
+    placed = rank_within(times, ["topic", "partition"], ["offset"], "place")
+    placed = rank_within(placed, ["topic", "partition", "times_landed"], ["offset"], "own_place")
+    runs = placed.groupBy("topic", "partition", "times_landed", (F.col("place") - F.col("own_place")).alias("run")).agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.count("*").alias("messages"))
+    return runs.where(F.col("times_landed") != 1).select("topic", "partition", "first_offset", "last_offset", "messages", "times_landed")
+
+
 def batch_lags(times: DataFrame, batches: DataFrame) -> DataFrame:
     """``(batch_id, messages, median_lag, p90_lag, max_lag)`` of every batch that landed a message.
 
@@ -40,9 +64,7 @@ def batch_lags(times: DataFrame, batches: DataFrame) -> DataFrame:
     NULL lags.
     """
     sent = times.groupBy(*MESSAGE_KEY).agg(F.min("timestamp").alias("timestamp")).withColumn("stretch", _stretch(F.col("offset")))
-    taken = batches.distinct().where(F.col("end_offset") > F.col("start_offset")).withColumn(
-        "stretch", F.explode(F.sequence(_stretch(F.col("start_offset")), _stretch(F.col("end_offset") - 1))))
-    landed = sent.join(taken, ["topic", "partition", "stretch"]).where(
+    landed = sent.join(_taken(batches), ["topic", "partition", "stretch"]).where(
         (F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end_offset")))
     lags = materialize(landed.select("batch_id", (F.unix_micros("landed_at") - F.unix_micros("timestamp")).alias("lag")))
     sizes = materialize(lags.groupBy("batch_id").agg(
