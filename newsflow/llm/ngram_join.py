@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.catalog import read_table
@@ -66,18 +66,23 @@ def _node(shingles: np.ndarray) -> int | None:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def _text_hash() -> Column:
+    """Tells texts apart that share an id."""
+    return F.xxhash64(F.col("text").cast("string"))
+
+
 def shingled(docs: DataFrame, size: int = 3) -> DataFrame:
-    """``(doc_id, n_shingles, node)``: the size and a digest of each row's set; no words, no node."""
+    """``(doc_id, text_hash, n_shingles, node)``: the size and a digest of each row's set; no words, no node."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(len(s), _node(s)) for s in shingle_sets(batch.column(1), size)]
             counts, nodes = zip(*found) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()),
-                                              pa.array(nodes, pa.int64())], names=["doc_id", "n_shingles", "node"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(counts, pa.int64()),
+                                              pa.array(nodes, pa.int64())], names=["doc_id", "text_hash", "n_shingles", "node"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        digest, "doc_id long, n_shingles long, node long")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _text_hash().alias("text_hash")).mapInArrow(
+        digest, "doc_id long, text_hash long, n_shingles long, node long")
 
 
 def _size_class(n: int) -> int:
@@ -185,14 +190,8 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return component
 
 
-def ngram_components(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
-
-    Two documents are linked when their sets' Jaccard similarity is at least ``percent``
-    hundredths; ``component_id`` is the smallest ``doc_id`` that links lead to, its own
-    included.  Texts without words are linked with nothing.  Rows without a ``doc_id`` link
-    others like any row, and get an id if a linked row has one.
-    """
+def _linked_rows(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``(doc_id, text_hash, n_shingles, root, component_id)``; rows with a common ``root`` are linked, those without words have none."""
     rows = materialize(shingled(docs, size))
     nodes = rows.where(F.col("node").isNotNull()).groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
@@ -215,22 +214,45 @@ def ngram_components(docs: DataFrame, size: int = 3, percent: int = 90) -> DataF
     root = F.coalesce("root", "node")
     grouped = materialize(nodes.join(linked, "node", "left").select("node", "doc_id", root.alias("root")))
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = grouped.join(smallest, "root").select("node", "component_id")
+    named = grouped.join(smallest, "root").select("node", "root", "component_id")
     return rows.join(named, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "text_hash", "n_shingles", "root", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def ngram_components(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
+
+    Two documents are linked when their sets' Jaccard similarity is at least ``percent``
+    hundredths; ``component_id`` is the smallest ``doc_id`` that links lead to, its own
+    included.  Texts without words are linked with nothing.  Rows without a ``doc_id`` link
+    others like any row, and get an id if a linked row has one.
+    """
+    return _linked_rows(docs, size, percent).select("doc_id", "n_shingles", "component_id")
 
 
 def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one row left of each component: that with the smallest ``doc_id``.
+    """``docs`` with one row left of each component: one with the smallest ``doc_id``.
 
     By default documents are near copies when their sets of 5-word shingles have a Jaccard
-    similarity of 0.8 or more.  Rows with that id but different texts all stay, as do rows
-    without an id.
+    similarity of 0.8 or more.  Rows are told apart by id and text, so another text with the
+    id of a near copy stays.  Of rows that repeat both, any one stays.  All rows without an
+    id or without words stay.
     """
-    copies = ngram_components(docs, size, percent).where(F.col("component_id") < F.col("doc_id"))
-    dropped = copies.select(F.col("doc_id").alias("copy_id")).distinct()
-    rows = docs.select(packed(docs).alias("row"), F.col("doc_id").alias("id"))
-    kept = rows.join(broadcast_if_small(dropped), F.col("id") == F.col("copy_id"), "left_anti")
+    texts = materialize(_linked_rows(docs, size, percent).where("doc_id is not null and root is not null")
+                        .groupBy("root", "doc_id", "text_hash").agg(F.count("*").alias("rows")))
+    groups = (texts.groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.sum("rows").alias("size"))
+              .where("size > 1").drop("size"))
+    stays = F.struct("doc_id", "text_hash") == F.col("first")
+    judged = materialize(texts.join(broadcast_if_small(groups), "root").select(
+        F.col("doc_id").alias("copy_id"), F.col("text_hash").alias("copy_hash"), stays.alias("stays"), "rows"))
+    same = (F.col("id") == F.col("copy_id")) & (F.col("text_hash") == F.col("copy_hash"))
+    rows = docs.select(packed(docs).alias("row"), F.col("doc_id").alias("id"), _text_hash().alias("text_hash"))
+    kept = rows.join(broadcast_if_small(judged.where("not stays")), same, "left_anti")
+    repeated = judged.where("stays and rows > 1")
+    if not repeated.isEmpty():
+        repeated = broadcast_if_small(repeated)
+        one = kept.join(repeated, same, "left_semi").groupBy("id", "text_hash").agg(F.first("row").alias("row"))
+        kept = kept.join(repeated, same, "left_anti").select("row").union(one.select("row"))
     return kept.select(*unpacked("row", docs.columns))
 
 

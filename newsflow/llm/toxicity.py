@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,10 +32,6 @@ from newsflow.operators.lineage import materialize
 # Labelled documents that the model learns from at most: those whose hashed ids are smallest.
 TRAINING_ROWS = 20_000
 
-# Terms in the lexicon, and those that are considered for it.
-LEXICON_TERMS = 200
-CANDIDATE_TERMS = 500_000
-
 # Different toxic texts that must hold a term.
 LEAST_SUPPORT = 5
 
@@ -45,7 +42,7 @@ STEM_LETTERS = range(4, 11)
 CONTEXT_WORDS = 8
 
 WORD = re.compile(r"\w+")
-QUOTED = re.compile(r'"[^"\n]{1,300}"|“[^”\n]{1,300}”|«[^»\n]{1,300}»|„[^“\n]{1,300}“')
+QUOTED = re.compile(r'"[^"\n]+"|“[^“”\n]+”|«[^«»\n]+»|„[^„“\n]+“')
 
 # Words whose matches a task remembers before it starts afresh.
 REMEMBERED = 500_000
@@ -64,58 +61,54 @@ def _terms(word: str) -> list[str]:
     return [word + WHOLE, *(word[:n] for n in STEM_LETTERS if n <= len(word))]
 
 
-def _term_counts(docs: DataFrame, wanted: frozenset | None = None) -> DataFrame:
-    """``(term, toxic, documents, words)``: distinct words that are or begin with a term, by label."""
+def _term_counts(training: DataFrame) -> DataFrame:
+    """``(term, texts, toxic, words)``: the toxic texts with a term, and the distinct words there and in all texts that are or begin with it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents, words = Counter(), Counter()
+        texts, words = Counter(), Counter()
         for batch in batches:
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                terms = Counter(t for w in set(WORD.findall((text or "").lower())) for t in _terms(w)
-                                if wanted is None or t in wanted)
-                documents.update((t, toxic) for t in terms)
+                terms = Counter(t for w in set(WORD.findall((text or "").lower())) for t in _terms(w))
+                texts.update((t, toxic) for t in terms)
                 for term, n in terms.items():
                     words[term, toxic] += n
-        keys = list(documents)
+        keys = list(texts)
         yield pa.RecordBatch.from_pydict({
             "term": pa.array([k[0] for k in keys], pa.string()), "toxic": pa.array([k[1] for k in keys], pa.int32()),
-            "documents": pa.array([documents[k] for k in keys], pa.int64()),
-            "words": pa.array([words[k] for k in keys], pa.int64())})
+            "texts": pa.array([texts[k] for k in keys], pa.int64()), "words": pa.array([words[k] for k in keys], pa.int64())})
 
-    counted = docs.select("text", F.col("toxic").cast("int")).mapInArrow(
-        count, "term string, toxic int, documents long, words long")
-    return counted.groupBy("term", "toxic").agg(F.sum("documents").alias("documents"), F.sum("words").alias("words"))
+    counted = training.select("text", F.col("toxic").cast("int")).mapInArrow(count, "term string, toxic int, texts long, words long")
+    return counted.groupBy("term").agg(F.sum(F.col("texts") * F.col("toxic")).alias("texts"),
+                                       F.sum(F.col("words") * F.col("toxic")).alias("toxic"), F.sum("words").alias("words"))
 
 
 def learn_lexicon(training: DataFrame) -> dict[str, float]:
     """Terms with the logarithm of how much more often toxic documents use them.
 
-    Equal texts count once.  Of terms that begin with each other, the one that tells most
-    stays, and beside a beginning its whole words, which allow more edits.
+    Equal texts count once.  All words that tell enough are terms.  Of beginnings of words, the
+    one that tells most stays among those that begin with each other, unless a word tells more.
     """
     training = materialize(training.distinct())
-    common = (_term_counts(training.where("toxic = 1")).where(F.col("documents") >= LEAST_SUPPORT)
-              .orderBy(F.desc("documents"), "term").limit(CANDIDATE_TERMS))
-    candidates = {r["term"]: r["words"] for r in common.collect()}
-    clean = {r["term"]: r["words"] for r in
-             _term_counts(training.where("toxic = 0"), frozenset(candidates)).collect()}
     sizes = {r["toxic"]: r["n"] for r in training.groupBy("toxic").agg(F.sum(F.length("text")).alias("n")).collect()}
     share = (sizes.get(1) or 1) / ((sizes.get(0) or 1) + (sizes.get(1) or 1))
-    found = []
-    for term, toxic in candidates.items():
-        n, expected = toxic + clean.get(term, 0), (toxic + clean.get(term, 0)) * share
-        surprise = toxic * math.log(toxic / expected) + (n - toxic) * math.log(max(n - toxic, 1e-9) / (n - expected))
-        weight = math.log((toxic + 0.5) / share) - math.log((n - toxic + 0.5) / (1 - share))
-        if weight > 1.5 and surprise > 12:
-            found.append((-round(surprise, 6), not term.endswith(WHOLE), -len(term), term, weight))
+    toxic, words = F.col("toxic"), F.col("words")
+    clean = words - toxic
+    surprise = (toxic * F.log(toxic / (words * share))
+                + clean * F.log(F.greatest(clean, F.lit(1e-9)) / (words * (1 - share))))
+    weight = F.log((toxic + 0.5) / share) - F.log((clean + 0.5) / (1 - share))
+    telling = (_term_counts(training).where(F.col("texts") >= LEAST_SUPPORT)
+               .select("term", surprise.alias("surprise"), weight.alias("weight")).where("weight > 1.5 and surprise > 12"))
+    found = sorted((-round(r.surprise, 6), not r.term.endswith(WHOLE), -len(r.term), r.term, r.weight) for r in telling.collect())
     lexicon: dict[str, float] = {}
-    for *_, term, weight in sorted(found):
-        stem = term.removesuffix(WHOLE)
-        if len(lexicon) < LEXICON_TERMS and not any(
-                stem.startswith(k.removesuffix(WHOLE)) or k.startswith(stem) for k in lexicon):
+    beginnings, begun = set(), set()  # those in the lexicon, and all that its terms begin with
+    for *_, term, weight in found:
+        starts = {term.removesuffix(WHOLE)[:n] for n in STEM_LETTERS}
+        if term.endswith(WHOLE) or not (term in begun or starts & beginnings):
             lexicon[term] = weight
-    beginnings = tuple(k for k in lexicon if not k.endswith(WHOLE))
-    return lexicon | {t: w for *_, t, w in found if t.endswith(WHOLE) and t.startswith(beginnings)}
+            begun |= starts
+            if not term.endswith(WHOLE):
+                beginnings.add(term)
+    return lexicon
 
 
 def ordinary_words(docs: DataFrame, lexicon: dict[str, float]) -> frozenset[str]:
@@ -153,10 +146,12 @@ def context_features(text: str, hits: list[tuple[int, float, int]]) -> list[floa
     """
     words = [m.start() for m in WORD.finditer(text)]
     quotes = [m.span() for m in QUOTED.finditer(text)]
+    opened = [a for a, _ in quotes]
     said, quoted = [], 0.0
     for place, weight, edits in hits:
         weight *= EDIT_FACTOR ** edits
-        if any(a < words[place] < b for a, b in quotes):
+        before = bisect_left(opened, words[place])
+        if before and words[place] < quotes[before - 1][1]:
             quoted += weight
         else:
             said.append((place, weight))

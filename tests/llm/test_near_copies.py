@@ -52,10 +52,19 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(want)
 
 
+def test_rows_that_share_an_id(spark):
+    rng = random.Random(3)
+    passage, other = prose(rng, 100), " ".join(prose(rng, 100))
+    text, near = " ".join(passage), " ".join(passage[:-1])
+    rows = [(1, text), (1, text), (1, text.upper()), (2, near), (2, other), (3, near), (3, text), (4, "alone"), (4, "apart"), (None, text)]
+    kept = one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == [(0, text), (1, text), (2, other), (4, "alone"), (4, "apart")]
+
+
 def test_odd_rows(spark):
     odd = odd_documents(spark)
     kept = one_of_each(odd)
-    assert kept.columns == odd.columns and kept.count() == odd.count()
+    assert kept.columns == odd.columns and kept.count() == odd.count() - 1  # a row that occurs twice stays once
     assert one_of_each(odd.limit(0)).count() == 0
     assert ngram_components(odd.limit(0)).count() == 0
     repeated = ngram_components(odd).where("doc_id = 5").collect()

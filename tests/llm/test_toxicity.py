@@ -110,6 +110,23 @@ def test_rare_terms_and_whole_words_beside_their_beginnings(spark):
     assert automaton.match("copied") is None
 
 
+def test_a_large_vocabulary_of_insults_is_learned_whole(spark):
+    rng = random.Random(8)
+    insults = sorted({"".join(rng.choices("bcdfgaeiou", k=8)) for _ in range(1000)})
+    rows = [(" ".join(prose(rng, 20) + [insults[(7 * i + k) % len(insults)] for k in range(7)]), 1) for i in range(3000)]
+    rows += [(" ".join(prose(rng, 30)), 0) for _ in range(6000)]
+    automaton = TermAutomaton(list(learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))))
+    assert all(automaton.match(w) == (0, automaton.match(w)[1]) for w in insults)
+
+
+def test_long_quotations_count_as_quotations():
+    before = ["word"] * 200
+    quoted = context_features(f'he wrote "{" ".join(before)} grimpous" once', [(202, 2.0, 0)])
+    assert quoted[0] == 0 and quoted[1] > 0
+    after = context_features(f'he wrote "{" ".join(before)}" grimpous', [(202, 2.0, 0)])
+    assert after[0] > 0 and after[1] == 0
+
+
 def test_quoted_terms_count_apart():
     said = context_features("you grimpous fool", [(1, 2.0, 0)])
     quoted = context_features('he wrote "grimpous" once', [(2, 2.0, 0)])
