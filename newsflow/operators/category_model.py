@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,24 +21,33 @@ TEST_SHARE = 0.2
 @dataclass
 class TrainingResult:
     model: CategoryModel
-    test_predictions: DataFrame  # id, category, predicted
+    test_scores: DataFrame  # id, category, predicted, scores (one for each label code)
     train_rows: int
     test_rows: int
     classes: int
 
+    @property
+    def test_predictions(self) -> DataFrame:
+        return self.test_scores.drop("scores")
+
 
 def fit_category_model(articles: DataFrame, cleaner: TextCleaner, vectorizer_stop_words, seed: int = 0,
-                       test_share: float = TEST_SHARE) -> TrainingResult:
+                       test_share: float = TEST_SHARE, added: DataFrame | None = None) -> TrainingResult:
     """Train on a stratified share of ``articles`` (``id, category, text``); score the rest.
 
     Text is cleaned (polarity, subjectivity and length are derived alongside, as
     article features, but stay out of the model); vocabulary and IDF come from the
     training part only; one linear SVM is fitted for each category of the training part
     against the rest.  Cleaned text, term counts and vectors are checkpointed before the
-    iterative fit.
+    iterative fit.  Rows of ``added``, whose ids must be others, all join the training part.
     """
     docs = materialize(text_features(articles, cleaner))
-    split = materialize(sampling.stratified_split(docs.select("id", "category"), test_share, seed))
+    split = sampling.stratified_split(docs.select("id", "category"), test_share, seed).select("id", "category", "split")
+    if added is not None:
+        more = materialize(text_features(added, cleaner))
+        docs = docs.unionByName(more)
+        split = split.unionByName(more.select("id", "category", F.lit(sampling.TRAIN).alias("split")))
+    split = materialize(split)
     labels = materialize(sampling.label_encode(split.where(F.col("split") == "train")))
     counts = materialize(fx.term_counts(fx.document_terms(docs, vectorizer_stop_words, text_col="clean")))
     train_ids = split.where(F.col("split") == "train").select("id")
@@ -51,9 +61,10 @@ def fit_category_model(articles: DataFrame, cleaner: TextCleaner, vectorizer_sto
     classifier = models.linear_svm(n_train).fit(train)
     model = CategoryModel(classifier, vocab.table.select("term", "idf", "index"), labels, cleaner,
                           tuple(vectorizer_stop_words), vocab.size)
-    test_pred = models.label_decode(classifier.transform(test), labels).select("id", "category", "predicted")
+    test_scores = models.label_decode(classifier.transform(test), labels).select(
+        "id", "category", "predicted", vector_to_array("rawPrediction").alias("scores"))
     n_test = test.count()
-    return TrainingResult(model, test_pred, n_train, n_test, split.select("category").distinct().count())
+    return TrainingResult(model, test_scores, n_train, n_test, split.select("category").distinct().count())
 
 
 def score_texts(model: CategoryModel, docs: DataFrame, text: Column | str = "text", id_col: str = "id") -> DataFrame:
