@@ -34,8 +34,8 @@ TABLE_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', **_KEEP_SPAC
 
 
 def _restore_empty(df: DataFrame) -> DataFrame:
-    return df.select(*[F.when(F.col(f"`{c}`") == F.lit(_EMPTY_SENTINEL), F.lit("")).otherwise(F.col(f"`{c}`"))
-                       .alias(c) for c in df.columns])
+    return df.select(*[F.when(F.col(f"`{c}`") == F.lit(_EMPTY_SENTINEL), F.lit("")).otherwise(F.col(f"`{c}`")).alias(c)
+                       if kind == "string" else F.col(f"`{c}`") for c, kind in df.dtypes])
 
 
 def read_csv_by_header(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str] | None,

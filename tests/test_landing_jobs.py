@@ -3,13 +3,16 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from newsflow.catalog import read_table
+from newsflow.functions.messages import ARTICLE_FIELDS
 from newsflow.operators.category_model import label_unknown
 from newsflow.operators.text import TextCleaner
 from newsflow.plans import streams
-from newsflow.sources import landing, model_store
+from newsflow.sources import landing
 from newsflow.streaming import AVAILABLE_NOW
-from newsflow.streaming.ingest import start_csv_append
+from newsflow.streaming.ingest import start_csv_append, start_ingest
 from newsflow.streaming.lag import batch_lags
 from tests.oracle import assert_same_rows
 
@@ -46,52 +49,62 @@ def table(spark):
     class Table:
         landed, compacted = f"{work}/landing", f"{work}/compacted"
 
-        def land(self, *batches):
-            schema = "id string, title string"
+        def land(self, day, *batches):
             for batch in batches:
                 rows.extend(batch)
-                spark.createDataFrame(batch, schema).coalesce(1).write.parquet(f"{work}/in/b{next(number)}")
-            source = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{work}/in/b*")
+                (spark.createDataFrame(batch, "id string, title string").withColumn(landing.LANDING_DAY, F.lit(day).cast("date"))
+                 .coalesce(1).write.parquet(f"{work}/in/b{next(number)}"))
+            source = (spark.readStream.schema(f"id string, title string, {landing.LANDING_DAY} date")
+                      .option("maxFilesPerTrigger", "1").parquet(f"{work}/in/b*"))
             start_csv_append(source, self.landed, f"{work}/checkpoint", AVAILABLE_NOW).awaitTermination()
 
         def compact(self, **options):
             return landing.compact_landing(spark, self.landed, self.compacted, COLUMNS, **options)
 
         def check(self):
+            """Every row is there once; returns the files that hold any."""
             got = landing.read_landing_table(spark, self.landed, self.compacted, COLUMNS)
             assert Counter(map(tuple, got.collect())) == Counter(rows)
-            return got.inputFiles()
+            return {r[0] for r in got.select(F.input_file_name()).distinct().collect()}
 
     return Table()
 
 
 def test_compaction_keeps_every_row_while_the_stream_goes_on(spark, table, monkeypatch):
     odd = [("a", 'line\nbreak, "quoted"'), ("a", 'line\nbreak, "quoted"'), (None, None), ("", "  spaced "), (None, "")]
-    table.land(odd, [("b", "x")], [("c", "y")])
-    before = table.check()
-    assert table.compact()
-    assert len(table.check()) == 1 < len(before)
-    assert table.compact() is None
-    table.land([("d", "z")], odd)
-    table.check()
-
-    # made up: the process ends before the new version is published
+    table.land("2024-01-01", odd, [("b", "x")], [("c", "y")])
+    assert len(table.check()) == 3 and table.compact() == []  # the day may not be over
+    table.land("2024-01-02", [("d", "z")])
+    assert table.compact() == ["2024-01-01"]
+    merged = table.check()
+    assert len(merged) == 2 and table.compact() == [] and table.check() == merged
+    table.land("2024-01-02", odd)
+    table.land("2024-01-03", [("e", "z")])
+    assert len(table.check()) == 4
+
+    # made up: the process ends before the merged day is published
     with monkeypatch.context() as broken:
         broken.setattr(landing, "publish_version", lambda *a: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             table.compact()
-    table.check()
-    assert table.compact() and len(table.check()) == 1
-    assert model_store.newest_complete(spark, table.compacted) == model_store.version_name(3)
-
-
-def test_large_merged_files_stay(table):
-    table.land([("a", "x" * 5_000)])
-    table.compact(file_bytes=1_000)
-    first = table.check()
-    table.land([("b", "y")])
-    table.compact(file_bytes=1_000)
-    assert set(first) < set(table.check())
+    assert len(table.check()) == 4
+    assert table.compact() == ["2024-01-02"] and len(table.check()) == 3
+
+
+def test_merged_files_follow_the_amount_of_data(table):
+    table.land("2024-01-01", *[[(str(i), "x" * 1_000)] for i in range(6)])
+    table.land("2024-01-02", [("last", "y")])
+    table.compact(file_bytes=2_100)
+    assert len(table.check()) == 4  # three and the open day's
+
+
+def test_messages_land_by_day(spark, sf001, tmp_path):
+    messages = read_table(spark, sf001, "topic_messages")
+    stream = spark.readStream.schema(messages.schema).parquet(f"{sf001}/topic_messages.parquet*")
+    start_ingest(stream, f"{tmp_path}/landing", f"{tmp_path}/checkpoint", AVAILABLE_NOW, by_day=True).awaitTermination()
+    landed = landing.read_landing_table(spark, f"{tmp_path}/landing", f"{tmp_path}/compacted", ARTICLE_FIELDS)
+    assert landed.columns == list(ARTICLE_FIELDS)
+    assert landed.count() == messages.select("topic", "partition", "offset").distinct().count()
 
 
 def test_articles_outside_the_taxonomy_get_a_category(spark):
