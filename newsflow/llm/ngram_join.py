@@ -4,11 +4,11 @@ A document's set holds its distinct 3-word shingles, as 64-bit hashes.  The join
 runs in three steps:
 
 1. Documents with equal sets are one node from here on, however many they are.
-2. Candidates.  The shingles are hashed into groups, one more than the shingles in which
-   two similar sets can differ, so a third or more of their groups are equal.  Sets that
-   share at least 3 of 64 groups with the same set form a neighbourhood.  The chance that a
-   link's two sets share fewer is below one in a billion.  Sets with only a passage in
-   common rarely share any group.
+2. Candidates.  The shingles are hashed into groups, so few that each holds many shingles,
+   but enough that two similar sets have a fifth or more of their groups equal.  Sets that
+   share any of 64 groups are in one neighbourhood, whatever other sets share it.  The
+   chance that a link's two sets share none is about one in a million at the least
+   similarity, and falls fast above it.  Sets with only a passage in common rarely share any.
 3. Verification.  Within a neighbourhood, each set's group counts are a point, and an
    R-tree holds the points.  The sum over all groups of the smaller count is the most
    that two sets can have in common, and with a box's upper corner, the most that a set
@@ -38,9 +38,8 @@ from newsflow.operators.lookup import broadcast_if_small
 # Sizes of sets that are grouped alike differ by this factor at most.
 SIZE_STEP = 1.5
 
-# Groups that are compared, and how many of them candidates share.
+# Groups that are compared; candidates share at least one.
 GROUPS = 64
-SHARED_GROUPS = 3
 
 # Coordinates of the count vectors, and points in one box of the tree.
 DIMENSIONS = 256
@@ -100,7 +99,7 @@ def group_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         differ = math.ceil(SIZE_STEP ** (size_class + 1)) * (100 - percent) // percent
         if not differ:
             continue  # only equal sets are similar enough
-        cut = differ + 1  # with so many groups, a third or more are equal
+        cut = differ * 5 // 8 + 2  # with so many groups, a fifth or more are equal
         group = ((shingles >> np.uint64(32)) * np.uint64(cut)) >> np.uint64(32)
         part = shingles[:np.searchsorted(group, GROUPS)]
         for deal in range(-(-GROUPS // cut)):
@@ -114,7 +113,7 @@ def group_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def candidate_edges(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``(node, hub)``: nodes that share enough groups' shingles with the smallest node that has them."""
+    """``(node, hub)``: nodes that share a group's shingles with the smallest node that has them."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,9 +129,7 @@ def candidate_edges(docs: DataFrame, size: int, percent: int) -> DataFrame:
     signed = docs.select(F.col("text").cast("string")).mapInArrow(sign, "sign long, node long")
     shared = (signed.groupBy("sign").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
               .where(F.col("hub") < F.col("last")).drop("last"))
-    met = signed.join(shared, "sign").where(F.col("node") > F.col("hub"))
-    return (met.groupBy("node", "hub").agg(F.count_distinct("sign").alias("n")).where(F.col("n") >= SHARED_GROUPS)
-            .select("node", "hub"))
+    return signed.join(shared, "sign").where(F.col("node") > F.col("hub")).select("node", "hub").distinct()
 
 
 def _blocks(members: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 import random
 
+import numpy as np
 import pytest
 
 from newsflow.llm import ngram_join
 from newsflow.llm.components import connected_components
-from newsflow.llm.ngram_join import ngram_components, one_of_each
+from newsflow.llm.ngram_join import group_signatures, ngram_components, one_of_each
 from tests.llm import plain
 from tests.llm.tables import documents, odd_documents, prose
 
@@ -45,6 +46,19 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch, size, percent, block
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == plain.near_copies(texts, size, percent)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sets_just_similar_enough_share_a_group(percent):
+    """One shared group makes candidates, whichever other sets have it too."""
+    rng = np.random.default_rng(7)
+    for n in [*range(1, 60), *range(60, 1500, 30)] * 10:
+        differ = n * (100 - percent) // 100  # of the n shingles that either set has
+        both = rng.integers(0, 1 << 64, n, dtype=np.uint64)
+        split = rng.integers(0, differ + 1)
+        one, other = np.sort(both[split:]), np.sort(np.concatenate([both[:split], both[differ:]]))
+        if differ:
+            assert len(np.intersect1d(group_signatures(one, percent), group_signatures(other, percent)))
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = near_texts()
     kept = one_of_each(documents(spark, texts))
