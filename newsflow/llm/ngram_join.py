@@ -12,9 +12,10 @@ runs in three steps:
 3. Verification.  Within a neighbourhood, each set's group counts are a point, and an
    R-tree holds the points.  The sum over all groups of the smaller count is the most
    that two sets can have in common, and with a box's upper corner, the most that a set
-   shares with anything in the box.  Pairs within the bound are compared in full, unless
-   they are already connected, so a large group of near copies costs little more than
-   one comparison for each.
+   shares with anything in the box.  The tree is only asked about sets that share a group with
+   each other, since a large neighbourhood is mostly a chain of sets that do not.  Pairs
+   within the bound are compared in full, unless they are already connected, so a large
+   group of near copies costs little more than one comparison for each.
 """
 
 from __future__ import annotations
@@ -151,34 +152,56 @@ class CountTree:
         self.points = np.stack([np.bincount((s >> np.uint64(64 - dims)).astype(np.int64), minlength=DIMENSIONS)
                                 for s in sets]).astype(np.int32)
         # neighbours in size, then along the first coordinates, share a box
-        sizes = self.points.sum(axis=1)
-        self.order = np.lexsort((*self.points[:, :2].T, self.points[:, : DIMENSIONS // 2].sum(axis=1), sizes))
+        self.sizes = self.points.sum(axis=1)
+        order = np.lexsort((*self.points[:, :2].T, self.points[:, : DIMENSIONS // 2].sum(axis=1), self.sizes))
         starts = np.arange(0, len(sets), BOX)
-        self.corner = np.maximum.reduceat(self.points[self.order], starts, axis=0)
-        self.least = np.minimum.reduceat(sizes[self.order], starts)
-        self.sizes = sizes
+        self.corner = np.maximum.reduceat(self.points[order], starts, axis=0)
+        self.least = np.minimum.reduceat(self.sizes[order], starts)
+        self.box = np.empty_like(order)
+        self.box[order] = np.arange(len(sets)) // BOX
 
     def within_bound(self, i: int, wanted: np.ndarray, percent: int) -> np.ndarray:
-        """Sets among ``wanted`` (a mask) that may be similar to set ``i`` by their counts."""
+        """Those of the sets ``wanted`` that may be similar to set ``i`` by their counts."""
         point, size = self.points[i], self.sizes[i]
-        most = np.minimum(self.corner, point).sum(axis=1)
-        open_boxes = np.flatnonzero(most * (100 + percent) >= percent * (size + self.least))
-        inside = (open_boxes[:, None] * BOX + np.arange(BOX)).ravel()
-        found = self.order[inside[inside < len(self.order)]]
-        found = found[wanted[found]]
-        most = np.minimum(self.points[found], point).sum(axis=1)
-        return found[most * (100 + percent) >= percent * (size + self.sizes[found])]
+
+        def near(corners: np.ndarray, least: np.ndarray) -> np.ndarray:
+            return np.minimum(corners, point).sum(axis=1) * (100 + percent) >= percent * (size + least)
+
+        boxes, inside = np.unique(self.box[wanted], return_inverse=True)
+        found = wanted[near(self.corner[boxes], self.least[boxes])[inside]]
+        return found[near(self.points[found], self.sizes[found])]
+
+
+class SharedGroups:
+    """Tells which sets have a group of shingles in common (see :func:`group_signatures`)."""
+
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        signs = [group_signatures(s, percent) for s in sets]
+        self.bounds = np.cumsum([0, *map(len, signs)])
+        signs = np.concatenate(signs)
+        order = np.argsort(signs, kind="stable")
+        self.owners = np.repeat(np.arange(len(sets)), np.diff(self.bounds))[order]
+        self.after = np.empty_like(order)
+        self.after[order] = np.arange(1, len(order) + 1)
+        self.ends = np.searchsorted(signs[order], signs, side="right")
+
+    def later(self, i: int) -> np.ndarray:
+        """The sets after set ``i`` that share a group with it."""
+        own = slice(self.bounds[i], self.bounds[i + 1])
+        shared = [self.owners[after:end] for after, end in zip(self.after[own], self.ends[own]) if after < end]
+        return np.unique(np.concatenate(shared)) if shared else np.zeros(0, dtype=np.int64)
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the number of its component, under links of the given similarity in percent."""
     component = np.arange(len(sets))
-    tree = CountTree(sets)
+    if len(sets) < 2:
+        return component
+    tree, groups = CountTree(sets), SharedGroups(sets, percent)
     for i in range(len(sets)):
-        elsewhere = component != component[i]
-        if not elsewhere.any():
-            break
-        for j in tree.within_bound(i, elsewhere, percent):
+        partners = groups.later(i)
+        partners = partners[component[partners] != component[i]]
+        for j in tree.within_bound(i, partners, percent) if len(partners) else ():
             if component[j] == component[i]:
                 continue
             common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))

@@ -83,3 +83,21 @@ def test_odd_rows(spark):
     assert ngram_components(odd.limit(0)).count() == 0
     repeated = ngram_components(odd).where("doc_id = 5").collect()
     assert [(r.n_shingles, r.component_id) for r in repeated] == [(78, 5), (78, 5)]
+
+
+def test_a_chain_of_texts_is_compared_link_by_link(monkeypatch):
+    """In a neighbourhood held together by common passages, only sets that share a group are looked at."""
+    rng = np.random.default_rng(4)
+    parts = [rng.integers(0, 1 << 64, 60, dtype=np.uint64) for _ in range(401)]
+    sets = [np.unique(np.concatenate(parts[i:i + 2])) for i in range(400)]
+    sets += [s[1:] for s in sets[::40]]
+    asked, within_bound = [], ngram_join.CountTree.within_bound
+
+    def counted(self, i, wanted, percent):
+        asked.append(np.count_nonzero(wanted) if wanted.dtype == bool else len(wanted))
+        return within_bound(self, i, wanted, percent)
+
+    monkeypatch.setattr(ngram_join.CountTree, "within_bound", counted)
+    component = ngram_join.link_sets(sets, 80)
+    assert [component[400 + k] == component[40 * k] for k in range(10)] == [True] * 10
+    assert len(set(component)) == 400 and sum(asked) < 4 * len(sets)
