@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.catalog import read_table
-from newsflow.llm.rows import packed, unpacked
+from newsflow.llm.rows import packed, slices, unpacked
 from newsflow.llm.term_automaton import WHOLE, TermAutomaton
 from newsflow.operators.lineage import materialize
 
@@ -44,8 +44,8 @@ CONTEXT_WORDS = 8
 WORD = re.compile(r"\w+")
 QUOTED = re.compile(r'"[^"\n]+"|“[^“”\n]+”|«[^«»\n]+»|„[^„“\n]+“')
 
-# Words whose matches a task remembers before it starts afresh.
-REMEMBERED = 500_000
+# Words whose matches, or terms whose counts, a task holds before it starts afresh.
+REMEMBERED = 200_000
 
 # What an edit leaves of a term's weight.
 EDIT_FACTOR = 0.5
@@ -64,18 +64,23 @@ def _terms(word: str) -> list[str]:
 def _term_counts(training: DataFrame) -> DataFrame:
     """``(term, texts, toxic, words)``: the toxic texts with a term, and the distinct words there and in all texts that are or begin with it."""
 
+    def counts_of(texts: Counter, words: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({
+            "term": pa.array([t for t, _ in texts], pa.string()), "toxic": pa.array([t for _, t in texts], pa.int32()),
+            "texts": pa.array(texts.values(), pa.int64()), "words": pa.array(words.values(), pa.int64())})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, words = Counter(), Counter()
-        for batch in batches:
+        for batch in slices(batches):
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                terms = Counter(t for w in set(WORD.findall((text or "").lower())) for t in _terms(w))
-                texts.update((t, toxic) for t in terms)
-                for term, n in terms.items():
-                    words[term, toxic] += n
-        keys = list(texts)
-        yield pa.RecordBatch.from_pydict({
-            "term": pa.array([k[0] for k in keys], pa.string()), "toxic": pa.array([k[1] for k in keys], pa.int32()),
-            "texts": pa.array([texts[k] for k in keys], pa.int64()), "words": pa.array([words[k] for k in keys], pa.int64())})
+                for term, n in Counter(t for w in set(WORD.findall((text or "").lower())) for t in _terms(w)).items():
+                    key = term, toxic
+                    texts[key] += 1
+                    words[key] += n
+                if len(texts) > REMEMBERED:
+                    yield counts_of(texts, words)
+                    texts, words = Counter(), Counter()
+        yield counts_of(texts, words)
 
     counted = training.select("text", F.col("toxic").cast("int")).mapInArrow(count, "term string, toxic int, texts long, words long")
     return counted.groupBy("term").agg(F.sum(F.col("texts") * F.col("toxic")).alias("texts"),
@@ -117,7 +122,7 @@ def ordinary_words(docs: DataFrame, lexicon: dict[str, float]) -> frozenset[str]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton, known, documents = TermAutomaton(terms), {}, Counter()
-        for batch in batches:
+        for batch in slices(batches):
             for text in batch.column(0).to_pylist():
                 words = set(WORD.findall((text or "").lower()))
                 if len(known) > REMEMBERED:
@@ -182,12 +187,12 @@ class ToxicityModel:
 
 
 def with_features(docs: DataFrame, lexicon: dict[str, float], *keep: str, ordinary: frozenset[str] = frozenset()) -> DataFrame:
-    """The columns ``keep`` and ``features`` of every row's text; words in ``ordinary`` are no misspellings."""
+    """The columns ``keep``, ``text`` as a string, and ``features`` of every row's text; words in ``ordinary`` are no misspellings."""
     terms, weights = list(lexicon), list(lexicon.values())
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton, known = TermAutomaton(terms), {}
-        for batch in batches:
+        for batch in slices(batches):
             features = []
             for text in batch.column(0).to_pylist():
                 text = (text or "").lower()
@@ -200,10 +205,10 @@ def with_features(docs: DataFrame, lexicon: dict[str, float], *keep: str, ordina
                 if found:
                     hits = [(i, weights[known[w][1]], known[w][0]) for i, w in enumerate(words) if w in found]
                 features.append(context_features(text, hits) if hits else [0.0] * N_FEATURES)
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(features, pa.list_(pa.float64()))],
+            yield pa.RecordBatch.from_arrays([*map(batch.column, keep), pa.array(features, pa.list_(pa.float64()))],
                                              names=[*keep, "features"])
 
-    chosen = docs.select(F.col("text").cast("string"), *keep)
+    chosen = docs.select(F.col("text").cast("string"), *[c for c in keep if c != "text"])
     schema = chosen.select(*keep, F.array(F.lit(0.0)).alias("features")).schema
     return chosen.mapInArrow(find, schema)
 
@@ -237,8 +242,9 @@ def is_held_out(doc_id: Column) -> Column:
 def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
     """``docs`` without the rows that score ``limit`` or more; NULL and empty texts score like any clean one."""
     rows = docs.select("text", packed(docs, "text").alias("row"))
-    scored = with_features(rows.withColumn("body", F.col("text")), model.lexicon, "row", "body", ordinary=model.ordinary)
-    return scored.where(model.score(F.col("features")) < limit).select(*unpacked("row", docs.columns, text=F.col("body")))
+    scored = with_features(rows, model.lexicon, "row", "text", ordinary=model.ordinary)
+    text = F.col("text").cast(docs.schema["text"].dataType)
+    return scored.where(model.score(F.col("features")) < limit).select(*unpacked("row", docs.columns, text=text))
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:

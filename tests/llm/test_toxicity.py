@@ -1,10 +1,12 @@
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from newsflow.llm.rows import SLICE_ROWS, slices
 from newsflow.llm.term_automaton import WHOLE, TermAutomaton, allowed_edits
-from newsflow.llm.toxicity import context_features, drop_toxic, fit_toxicity, is_held_out, learn_lexicon, toxicity_scores, with_features
+from newsflow.llm.toxicity import ToxicityModel, context_features, drop_toxic, fit_toxicity, is_held_out, learn_lexicon, toxicity_scores, with_features
 from tests.llm.tables import documents, odd_documents, prose
 
 # Insults made up for the tests.
@@ -144,3 +146,18 @@ def test_odd_rows(spark, labels):
         assert kept.count() == odd.count()
     assert drop_toxic(odd.limit(0), model).count() == 0
     assert with_features(odd, model.lexicon, "doc_id").count() == odd.count()
+
+
+def test_a_worker_holds_few_texts_at_a_time():
+    whole = pa.RecordBatch.from_pydict({"text": [f"text {i}" for i in range(2 * SLICE_ROWS + 1)]})
+    parts = list(slices(iter([whole, whole.slice(0, 0)])))
+    assert pa.Table.from_batches(parts) == pa.Table.from_batches([whole])
+    assert max(p.num_rows for p in parts) == SLICE_ROWS
+
+
+def test_texts_reach_the_scoring_step_once(spark):
+    """Long texts fill a worker's memory, so a second copy beside them is one too many."""
+    docs, labels = labelled(spark, 60)
+    plan = drop_toxic(docs, ToxicityModel({"blorkhead$": 2.0}, [1.0] * 5, 0.0))._jdf.queryExecution().analyzed().toString()
+    sent = next(line for line in plan.splitlines() if "MapInArrow" in line)
+    assert sent.split("find(")[1].split(")")[0].count("#") == 2, sent  # the text and the packed rest
